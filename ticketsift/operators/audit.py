@@ -61,8 +61,9 @@ def boilerplate_rate(df: DataFrame, text: str, phrases: Sequence[str], prefixes:
                                 F.sum(_count_occurrences(t, p)).cast("long").alias("occurrences")))
     for p in prefixes:
         starts = F.coalesce(t.startswith(p), F.lit(False))
-        entries.append(F.struct(F.lit("prefix"), F.lit(p), F.count_if(starts).cast("long"),
-                                F.count_if(starts).cast("long")))
+        entries.append(F.struct(F.lit("prefix").alias("kind"), F.lit(p).alias("pattern"),
+                                F.count_if(starts).cast("long").alias("rows"),
+                                F.count_if(starts).cast("long").alias("occurrences")))
     return (df.agg(F.array(*entries).alias("e"), F.count(F.lit(1)).alias("total"))
             .select(F.inline("e"), "total")
             .select("kind", "pattern", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),

@@ -34,8 +34,9 @@ def validate_training_table(df: DataFrame, target: str, text_col: str, categorie
     checks = F.array(
         F.struct(F.lit("target_not_feature").alias("check"), F.lit(leak).cast("long").alias("violations"),
                  F.lit("").alias("detail")),
-        F.struct(F.lit("required_columns"), F.lit(len(absent)).cast("long"), F.lit(",".join(absent))),
-        F.struct(F.lit("text_not_null"), null_text, F.lit("")),
+        F.struct(F.lit("required_columns").alias("check"), F.lit(len(absent)).cast("long").alias("violations"),
+                 F.lit(",".join(absent)).alias("detail")),
+        F.struct(F.lit("text_not_null").alias("check"), null_text.alias("violations"), F.lit("").alias("detail")),
     )
     return (df.agg(checks.alias("c"))
             .select(F.inline("c"))

@@ -85,19 +85,28 @@ def accuracy(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def per_class_metrics(cells: DataFrame, groups: Sequence[str], labels: DataFrame | None = None) -> DataFrame:
-    """Precision, recall, F1 and support per group and label; a zero denominator gives 0."""
-    labels = labels if labels is not None else label_sets(cells, groups)
-    support = cells.groupBy(*groups, F.col("actual").alias("label")).agg(F.sum("n").alias("support"))
-    predicted_n = (cells.where(F.col("predicted").isNotNull())
-                   .groupBy(*groups, F.col("predicted").alias("label")).agg(F.sum("n").alias("predicted_n")))
-    tp = (cells.where(F.col("actual") == F.col("predicted"))
-          .groupBy(*groups, F.col("actual").alias("label")).agg(F.sum("n").alias("tp")))
+    """Precision, recall, F1 and support per group and label; a zero denominator gives 0.
+
+    Each cell (actual, predicted, n) adds n to the support of ``actual``, to the
+    predicted count of ``predicted`` and, on the diagonal, to the true positives. One
+    explode and one grouped sum give every label of every group, with no join, so
+    null group values (for example an unknown language) are their own group.
+    ``labels`` (groups..., label) adds labels that may appear in no cell.
+    """
+    diag = F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(F.lit(0)).cast("long")
+    zero = F.lit(0).cast("long")
+    contrib = F.array(
+        F.struct(F.col("actual").alias("label"), F.col("n").alias("support"), zero.alias("predicted_n"),
+                 diag.alias("tp")),
+        F.struct(F.col("predicted").alias("label"), zero.alias("support"), F.col("n").alias("predicted_n"),
+                 zero.alias("tp")))
+    parts = cells.select(*groups, F.inline(contrib)).where(F.col("label").isNotNull())
+    if labels is not None:
+        parts = parts.unionByName(labels.select(*groups, "label", zero.alias("support"), zero.alias("predicted_n"),
+                                                zero.alias("tp")))
     keys = [*groups, "label"]
-    out = (labels.join(support, keys, "left").join(predicted_n, keys, "left").join(tp, keys, "left")
-           .select(*keys,
-                   F.coalesce("tp", F.lit(0)).cast("long").alias("tp"),
-                   F.coalesce("support", F.lit(0)).cast("long").alias("support"),
-                   F.coalesce("predicted_n", F.lit(0)).cast("long").alias("predicted_n")))
+    out = parts.groupBy(*keys).agg(F.sum("tp").cast("long").alias("tp"), F.sum("support").cast("long").alias("support"),
+                                   F.sum("predicted_n").cast("long").alias("predicted_n"))
     return out.select(
         *keys,
         _zero_div(F.col("tp"), F.col("predicted_n")).alias("precision"),
@@ -106,6 +115,18 @@ def per_class_metrics(cells: DataFrame, groups: Sequence[str], labels: DataFrame
         "support", "predicted_n", "tp")
 
 
+def join_on_groups(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Inner join on group columns with null equal to null; keeps the left's group columns."""
+    if not groups:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(g).alias(f"_r_{g}") for g in groups], *[c for c in right.columns if c not in groups])
+    cond = None
+    for g in groups:
+        c = left[g].eqNullSafe(r[f"_r_{g}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond).drop(*[f"_r_{g}" for g in groups])
+
+
 def macro_metrics(per_class: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Plain means of per-class precision, recall and F1."""
     return per_class.groupBy(*groups).agg(F.avg("precision").alias("macro_precision"),
@@ -131,11 +152,11 @@ def classification_report(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     acc_rows = acc.select(*groups, F.lit("accuracy").alias("row_label"), F.lit(None).cast("double").alias("precision"),
                           F.lit(None).cast("double").alias("recall"), F.col("accuracy").alias("f1"),
                           F.col("n").alias("support"))
-    macro = (macro_metrics(pc, groups).join(totals, list(groups))
+    macro = (join_on_groups(macro_metrics(pc, groups), totals, groups)
              .select(*groups, F.lit("macro avg").alias("row_label"), F.col("macro_precision").alias("precision"),
                      F.col("macro_recall").alias("recall"), F.col("macro_f1").alias("f1"),
                      F.col("total_support").alias("support")))
-    weighted = (weighted_metrics(pc, groups).join(totals, list(groups))
+    weighted = (join_on_groups(weighted_metrics(pc, groups), totals, groups)
                 .select(*groups, F.lit("weighted avg").alias("row_label"),
                         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
                         F.col("weighted_f1").alias("f1"), F.col("total_support").alias("support")))
@@ -155,7 +176,7 @@ def baseline_verdict(cells: DataFrame, groups: Sequence[str], baseline: float =
     """Gain in accuracy and macro F1 over a chance baseline, rounded to 4 places, with a verdict."""
     acc = accuracy(cells, groups)
     macro = macro_metrics(per_class_metrics(cells, groups), groups)
-    return (acc.join(macro, list(groups))
+    return (join_on_groups(acc, macro, groups)
             .select(*groups,
                     F.bround(F.col("accuracy") - baseline, 4).alias("accuracy_delta"),
                     F.bround(F.col("macro_f1") - baseline, 4).alias("macro_f1_delta"),
@@ -165,8 +186,8 @@ def baseline_verdict(cells: DataFrame, groups: Sequence[str], baseline: float =
 def summary_metrics(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
     """n, accuracy, macro precision/recall/F1 and weighted F1 per group, unrounded."""
     pc = per_class_metrics(cells, groups)
-    return (accuracy(cells, groups).join(macro_metrics(pc, groups), list(groups))
-            .join(weighted_metrics(pc, groups), list(groups)))
+    return join_on_groups(join_on_groups(accuracy(cells, groups), macro_metrics(pc, groups), groups),
+                          weighted_metrics(pc, groups), groups)
 
 
 def common_rows_leaderboard(pairs: DataFrame, key: str, model: str = "model") -> DataFrame:
@@ -175,9 +196,9 @@ def common_rows_leaderboard(pairs: DataFrame, key: str, model: str = "model") ->
     Rows are kept when their key was scored by all models present; ranks break ties by
     model name.
     """
-    n_models = pairs.select(model).distinct().count()
-    common = (pairs.groupBy(key).agg(F.count_distinct(model).alias("m"))
-              .where(F.col("m") == n_models).select(key))
+    n_models = pairs.agg(F.count_distinct(model).alias("all_models"))
+    common = (pairs.groupBy(key).agg(F.count_distinct(model).alias("m")).crossJoin(n_models)
+              .where(F.col("m") == F.col("all_models")).select(key))
     shared = pairs.join(common, key, "left_semi")
     cells = cell_counts(shared, [model])
     summ = summary_metrics(cells, [model])

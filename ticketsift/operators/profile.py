@@ -67,7 +67,7 @@ def cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Exact number of distinct non-null values per column (all-null gives 0)."""
     cols = list(cols) if cols is not None else df.columns
     distinct = (long_values(df, cols).where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg()
+                .distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_values")))
     names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
     return (F.broadcast(names).join(distinct, "column_name", "left")
