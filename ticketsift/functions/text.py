@@ -121,23 +121,3 @@ def terms_expr(tokens: Column | str) -> Column:
     pairs = F.greatest(F.size(t) - 1, F.lit(0))
     bigrams = F.zip_with(F.slice(t, 1, pairs), F.slice(t, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b))
     return F.concat(t, bigrams)
-
-
-def term_counts_expr(terms: Column | str) -> Column:
-    """Distinct terms of one row with their counts, as array<struct<term, tf>>.
-
-    Counting happens inside the row (sort, then run lengths), so producing the
-    document-term table needs no shuffle. Lambdas only read their own arguments:
-    a lambda that referenced an outer array would re-evaluate it per element.
-    """
-    t = F.col(terms) if isinstance(terms, str) else terms
-    srt = F.array_sort(t)
-    n = F.size(srt)
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(srt, 1, F.greatest(n - 1, F.lit(0))))
-    zipped = F.arrays_zip(srt.alias("t"), prev.alias("p"), F.sequence(F.lit(1), n).alias("i"))
-    starts = F.filter(zipped, lambda x: x["p"].isNull() | (x["t"] != x["p"]))
-    m = F.size(starts)
-    nxt = F.concat(F.slice(F.transform(starts, lambda x: x["i"]), 2, F.greatest(m - 1, F.lit(0))), F.array(n + 1))
-    runs = F.zip_with(starts, nxt, lambda a, b: F.struct(a["t"].alias("term"), (b - a["i"]).cast("long").alias("tf")))
-    empty = F.array().cast("array<struct<term:string,tf:bigint>>")
-    return F.when(n > 0, runs).otherwise(empty)

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketsift.functions.text import normalize_expr, term_counts_expr, terms_expr, tokens_expr
+from ticketsift.functions.text import normalize_expr, terms_expr, tokens_expr
 
 # Upper bound on rows of a table this module broadcasts (vocabulary, categories).
 MAX_BROADCAST_ROWS = 2_000_000
@@ -45,11 +45,17 @@ def tokenize(df: DataFrame, key: str, normalized: str = "normalized", out: str =
 def term_bags(df: DataFrame, key: str, text: str | Column, extra: Sequence[str] = ()) -> DataFrame:
     """(key, *extra, bag) where bag is array<struct<term, tf>> of unigrams and bigrams.
 
-    No shuffle: every step runs inside the row.
+    The normalized text is hash-partitioned by key once; the exploded terms are then
+    counted per (key, term) and regrouped per key inside those partitions, so both
+    groupings reuse that one partitioning and no term-level shuffle happens. Every
+    input row gets a bag; a text without tokens gets an empty one.
     """
     t = F.col(text) if isinstance(text, str) else text
-    normalized = df.select(key, *extra, normalize_expr(t).alias("_norm"))
-    return normalized.select(key, *extra, term_counts_expr(terms_expr(tokens_expr("_norm"))).alias("bag"))
+    normalized = df.select(key, *extra, normalize_expr(t).alias("_norm")).repartition(key)
+    terms = normalized.select(key, *extra, F.explode_outer(terms_expr(tokens_expr("_norm"))).alias("term"))
+    counted = terms.groupBy(key, *extra, "term").agg(F.count("term").cast("long").alias("tf"))
+    cell = F.when(F.col("term").isNotNull(), F.struct(F.col("term"), F.col("tf")))
+    return counted.groupBy(key, *extra).agg(F.collect_list(cell).alias("bag"))
 
 
 def ngram_counts(bags: DataFrame, key: str) -> DataFrame:
