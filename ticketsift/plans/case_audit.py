@@ -112,3 +112,75 @@ def audit_case_dataset(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) over a view named support_cases.
+TEXT_LENGTH_STATS_SQL = """
+SELECT count(*) AS rows, avg(length(ticket_description)) AS mean_chars, min(length(ticket_description)) AS min_chars,
+       max(length(ticket_description)) AS max_chars, count(DISTINCT ticket_description) AS distinct_texts,
+       100.0 * count(DISTINCT ticket_description) / count(*) AS distinct_pct
+FROM support_cases WHERE ticket_description IS NOT NULL"""
+
+BOILERPLATE_RATE_SQL = """
+SELECT 'phrase' AS kind, 'Please tell me what to do next' AS pattern,
+       count(*) FILTER (WHERE contains(ticket_description, 'Please tell me what to do next')) AS rows,
+       coalesce(sum((length(ticket_description)
+                     - length(replace(ticket_description, 'Please tell me what to do next', '')))
+                    // length('Please tell me what to do next')), 0) AS occurrences,
+       100.0 * count(*) FILTER (WHERE contains(ticket_description, 'Please tell me what to do next')) / count(*) AS pct
+FROM support_cases
+UNION ALL
+SELECT 'prefix', 'I need help with my',
+       count(*) FILTER (WHERE starts_with(ticket_description, 'I need help with my')),
+       count(*) FILTER (WHERE starts_with(ticket_description, 'I need help with my')),
+       100.0 * count(*) FILTER (WHERE starts_with(ticket_description, 'I need help with my')) / count(*)
+FROM support_cases"""
+
+NUMERIC_BY_CLASS_SQL = """
+WITH s AS (
+  SELECT ticket_type, count(customer_age) AS n, avg(customer_age) AS mean,
+         CASE WHEN count(customer_age) >= 2 THEN stddev_samp(customer_age) END AS stddev,
+         min(customer_age) AS min, max(customer_age) AS max
+  FROM support_cases GROUP BY ticket_type)
+SELECT *, max(mean) OVER () - min(mean) OVER () AS means_spread FROM s"""
+
+SAMPLES_PER_CLASS_SQL = """
+SELECT ticket_type, sample_no, case_id, ticket_description FROM (
+  SELECT ticket_type, case_id, ticket_description,
+         row_number() OVER (PARTITION BY ticket_type ORDER BY case_id) AS sample_no
+  FROM support_cases WHERE ticket_description IS NOT NULL)
+WHERE sample_no <= 3"""
+
+MISSINGNESS_BY_GROUP_SQL = """
+WITH long AS (
+  SELECT ticket_status, 'resolution' AS column_name, resolution IS NULL AS is_null FROM support_cases
+  UNION ALL SELECT ticket_status, 'first_response_time', first_response_time IS NULL FROM support_cases
+  UNION ALL SELECT ticket_status, 'time_to_resolution', time_to_resolution IS NULL FROM support_cases
+  UNION ALL SELECT ticket_status, 'customer_satisfaction_rating', customer_satisfaction_rating IS NULL
+  FROM support_cases)
+SELECT ticket_status, column_name, count(*) AS rows, count(*) FILTER (WHERE is_null) AS nulls,
+       100.0 * count(*) FILTER (WHERE is_null) / count(*) AS null_pct
+FROM long GROUP BY ALL"""
+
+CROSSTAB_ROW_PCT_SQL = """
+WITH t AS (SELECT ticket_channel, ticket_type FROM support_cases
+           WHERE ticket_channel IS NOT NULL AND ticket_type IS NOT NULL),
+g AS (SELECT a.ticket_channel, b.ticket_type
+      FROM (SELECT DISTINCT ticket_channel FROM t) a CROSS JOIN (SELECT DISTINCT ticket_type FROM t) b),
+c AS (SELECT g.ticket_channel, g.ticket_type, count(t.ticket_type) AS n
+      FROM g LEFT JOIN t ON t.ticket_channel = g.ticket_channel AND t.ticket_type = g.ticket_type GROUP BY ALL)
+SELECT ticket_channel, ticket_type, n, 100.0 * n / sum(n) OVER (PARTITION BY ticket_channel) AS row_pct,
+       100.0 * n / sum(n) OVER (PARTITION BY ticket_channel)
+       - 100.0 / (SELECT count(DISTINCT ticket_type) FROM t) AS deviation
+FROM c"""
+
+PLACEHOLDER_RATE_SQL = """
+WITH toks AS (
+  SELECT case_id, list_distinct(regexp_extract_all(ticket_description, '\\{[\\p{L}\\p{N}_]+\\}')) AS t
+  FROM support_cases),
+total AS (SELECT count(*) AS n FROM support_cases)
+SELECT token, count(*) AS rows, 100.0 * count(*) / (SELECT n FROM total) AS pct
+FROM (SELECT unnest(t) AS token FROM toks) GROUP BY token
+UNION ALL
+SELECT '*', count(*) FILTER (WHERE len(t) > 0), 100.0 * count(*) FILTER (WHERE len(t) > 0) / (SELECT n FROM total)
+FROM toks"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketsift.functions.text import ustrip
+from ticketsift.functions.text import UNICODE_WHITESPACE, ustrip
 from ticketsift.operators import audit, clean, profile
 from ticketsift.sources.tables import read_table
 
@@ -172,3 +172,97 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded 80/20 split of tickets with a queue, exact class quotas."""
+    from ticketsift.operators import split
+    rows = tickets(spark, root).where(F.col("queue").isNotNull()).select(KEY, F.col("queue").alias("label"))
+    return split.stratified_split(rows, KEY, "label", 0.2, 42)
+
+
+def split_summary(spark: SparkSession, root: str) -> DataFrame:
+    from ticketsift.operators import split
+    return split.split_summary(stratified_split(spark, root), "label")
+
+
+# Reference SQL (DuckDB) over views named like the tables.
+_WS = UNICODE_WHITESPACE
+
+SELECT_FEATURES_SQL = "SELECT ticket_id, body, priority, language, queue FROM tickets"
+
+FILL_CATEGORIES_SQL = ("SELECT ticket_id, coalesce(priority, 'unknown') AS priority, "
+                       "coalesce(language, 'unknown') AS language FROM tickets")
+
+FILL_TEXT_SQL = "SELECT ticket_id, coalesce(subject, '') AS subject, coalesce(body, '') AS body FROM tickets"
+
+CLEAN_LABELS_SQL = f"SELECT ticket_id, trim(type, '{_WS}') AS label FROM tickets WHERE type IS NOT NULL"
+
+COMBINE_TEXT_SQL = (f"SELECT ticket_id, trim(trim(coalesce(subject, ''), '{_WS}') || ' ' || "
+                    f"trim(coalesce(body, ''), '{_WS}'), '{_WS}') AS text FROM tickets")
+
+DROP_DUPLICATE_ROWS_SQL = """
+SELECT min(ticket_id) AS ticket_id, subject, body, answer, type, queue, priority, language, version,
+       tag_1, tag_2, tag_3, tag_4, tag_5, tag_6, tag_7, tag_8
+FROM tickets
+GROUP BY subject, body, answer, type, queue, priority, language, version,
+         tag_1, tag_2, tag_3, tag_4, tag_5, tag_6, tag_7, tag_8"""
+
+ROW_FUNNEL_SQL = f"""
+WITH d AS (
+  SELECT type FROM tickets
+  GROUP BY subject, body, answer, type, queue, priority, language, version,
+           tag_1, tag_2, tag_3, tag_4, tag_5, tag_6, tag_7, tag_8
+)
+SELECT (SELECT count(*) FROM tickets) AS raw_rows, 17 AS num_columns, count(*) AS dedup_rows,
+       (SELECT count(*) FROM tickets) - count(*) AS duplicates_removed,
+       count(type) AS labelled_rows, count(*) - count(type) AS unlabelled_dropped,
+       count(*) FILTER (WHERE trim(type, '{_WS}') = '') AS blank_labels
+FROM d"""
+
+CLASS_DISTRIBUTION_SQL = """
+SELECT queue AS value, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM tickets) AS pct,
+       row_number() OVER (ORDER BY count(*) DESC, queue) AS rank
+FROM tickets WHERE queue IS NOT NULL GROUP BY queue"""
+
+LABEL_DOMAIN_SQL = f"""
+SELECT label, row_number() OVER (ORDER BY label) - 1 AS label_idx
+FROM (SELECT DISTINCT trim(type, '{_WS}') AS label FROM tickets WHERE type IS NOT NULL)"""
+
+TOP_VALUES_SQL = """
+WITH long AS (UNPIVOT (SELECT tag_1, tag_2, tag_3, tag_4, tag_5, tag_6, tag_7, tag_8 FROM tickets)
+              ON COLUMNS(*) INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS n FROM long GROUP BY ALL)
+SELECT column_name, rank, value, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank FROM c)
+WHERE rank <= 5"""
+
+PREVIEW_EXAMPLES_SQL = """
+SELECT ticket_id, coalesce(substr(subject, 1, 80), 'nan') AS subject_preview, substr(body, 1, 120) AS body_preview,
+       type, queue
+FROM tickets WHERE body IS NOT NULL ORDER BY ticket_id LIMIT 5"""
+
+PREVIEW_LEAKAGE_SQL = """
+SELECT ticket_id, queue, substr(answer, 1, 100) AS answer_preview
+FROM tickets WHERE answer IS NOT NULL AND queue IS NOT NULL ORDER BY ticket_id LIMIT 3"""
+
+HOT_SUBJECT_SHARE_SQL = f"""
+SELECT subject, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM tickets) AS pct,
+       100.0 * count(*) FILTER (WHERE trim(type, '{_WS}') = 'Incident') / count(*) AS incident_pct
+FROM tickets WHERE subject IS NOT NULL AND subject <> ''
+GROUP BY subject ORDER BY n DESC, subject LIMIT 10"""
+
+TYPE_QUEUE_CROSSTAB_SQL = f"""
+WITH t AS (SELECT trim(type, '{_WS}') AS type, queue FROM tickets WHERE type IS NOT NULL AND queue IS NOT NULL),
+g AS (SELECT a.type, b.queue FROM (SELECT DISTINCT type FROM t) a CROSS JOIN (SELECT DISTINCT queue FROM t) b),
+c AS (SELECT g.type, g.queue, count(t.type) AS n FROM g LEFT JOIN t ON t.type = g.type AND t.queue = g.queue
+      GROUP BY ALL)
+SELECT type, queue, n, 100.0 * n / sum(n) OVER (PARTITION BY type) AS row_pct,
+       100.0 * n / sum(n) OVER (PARTITION BY type) - 100.0 / (SELECT count(DISTINCT queue) FROM t) AS deviation
+FROM c"""
+
+BALANCED_CLASS_WEIGHTS_SQL = """
+SELECT queue AS label, count(*) AS n_c,
+       (SELECT count(*) FROM tickets WHERE queue IS NOT NULL)
+       / ((SELECT count(DISTINCT queue) FROM tickets) * count(*)) AS weight
+FROM tickets WHERE queue IS NOT NULL GROUP BY queue"""
