@@ -37,17 +37,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder, taken from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session is local, a fresh folder under the
-    system temp directory is created and registered, so tests and single-machine runs
-    work without configuration. On a cluster a missing setting is an error.
+    The configured folder itself is used (not the per-application subfolder Spark makes
+    for RDD checkpoints), so stored models and stream checkpoints outlive the session
+    and a restarted job finds them. When the setting is absent and the session is
+    local, a fresh folder under the system temp directory is created and registered,
+    so tests and single-machine runs work without configuration. On a cluster a
+    missing setting is an error.
     """
-    conf_dir = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    conf_dir = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if conf_dir:
-        sc.setCheckpointDir(conf_dir)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -55,7 +56,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="ticketsift-")
     spark.conf.set(CHECKPOINT_CONF, folder)
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    return folder
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
