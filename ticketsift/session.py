@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Fallback folders of local sessions without the setting, one per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "ticketsift") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -40,9 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     The configured folder itself is used (not the per-application subfolder Spark makes
     for RDD checkpoints), so stored models and stream checkpoints outlive the session
     and a restarted job finds them. When the setting is absent and the session is
-    local, a fresh folder under the system temp directory is created and registered,
-    so tests and single-machine runs work without configuration. On a cluster a
-    missing setting is an error.
+    local, a fresh folder under the system temp directory is created once per
+    application and used as the checkpoint folder (the setting itself is static and
+    cannot be changed on a running session), so tests and single-machine runs work
+    without configuration. On a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     conf_dir = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
@@ -53,10 +57,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; set it to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="ticketsift-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    app = sc.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="ticketsift-")
+        sc.setCheckpointDir(_LOCAL_FOLDERS[app])
+    return _LOCAL_FOLDERS[app]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
