@@ -18,6 +18,7 @@ then the intercepts).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,15 +76,30 @@ class LinearModel:
 # Training data
 
 
+# Training rows per task of an iterative fit: enough work per task to outweigh the task's
+# fixed cost, while the task count still grows with the data up to the cluster's cores.
+ROWS_PER_TASK = 4096
+
+
 def design_rows(vectors: DataFrame, label: str, labels: list[str], weights: dict[str, float] | None = None,
                 partitions: int | None = None) -> DataFrame:
-    """(y, w, indices, values) with y the label's position in ``labels``; persisted for iteration."""
+    """(y, w, indices, values) with y the label's position in ``labels``; persisted for iteration.
+
+    Every fit step scans these rows once, so their partition count is set once here: by
+    default one task per ``ROWS_PER_TASK`` rows, at most one per core.
+    """
     spark = vectors.sparkSession
     lab_df = spark.createDataFrame([(lab, i, float(weights[lab]) if weights else 1.0)
                                     for i, lab in enumerate(labels)], "_lab string, y int, w double")
     rows = (vectors.join(F.broadcast(lab_df), vectors[label] == lab_df["_lab"])
             .select("y", "w", F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")))
-    if partitions:
+    if not partitions:
+        cores = max(spark.sparkContext.defaultParallelism, 1)
+        partitions = min(cores, max(1, math.ceil(rows.count() / ROWS_PER_TASK)))
+    current = rows.rdd.getNumPartitions()
+    if partitions < current:
+        rows = rows.coalesce(partitions)
+    elif partitions > current:
         rows = rows.repartition(partitions)
     return rows.persist()
 
@@ -96,25 +112,29 @@ def _csr(batch: pa.RecordBatch):
     return rows, ind.flatten().to_numpy(zero_copy_only=False), val.flatten().to_numpy(zero_copy_only=False)
 
 
-def _margins(rows, idx, vals, n, coef, intercept):
+def _margins(rows, idx, vals, n, coef, intercept, coef_t=None):
+    """Row margins (n x K). Each row's nonzeros are one contiguous CSR segment, so the
+    per-row sums are segment sums of the gathered feature columns."""
     k = coef.shape[0]
-    m = np.empty((n, k))
+    m = np.zeros((n, k))
     if len(idx):
-        contrib = coef[:, idx] * vals
-        for c in range(k):
-            m[:, c] = np.bincount(rows, weights=contrib[c], minlength=n)
-    else:
-        m[:] = 0.0
+        ct = coef.T if coef_t is None else coef_t
+        contrib = ct[idx] * vals[:, None]
+        lengths = np.bincount(rows, minlength=n)
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        filled = lengths > 0
+        m[filled] = np.add.reduceat(contrib, starts[filled], axis=0)
     return m + intercept
 
 
-def _partial_gradient_fn(kind: str, c_reg: float, bc):
+def _partial_gradient_fn(kind: str, c_reg: float, bc, as_binary: bool = False):
     """Per-partition data loss and gradient for all classes, as one array [loss, dW..., db...]."""
 
     def run(batches):
         coef, intercept = bc.value
         k, d = coef.shape
-        g_w = np.zeros((k, d))
+        coef_t = np.ascontiguousarray(coef.T)
+        g_w = np.zeros(d * k)
         g_b = np.zeros(k)
         loss = 0.0
         for batch in batches:
@@ -124,7 +144,7 @@ def _partial_gradient_fn(kind: str, c_reg: float, bc):
             rows, idx, vals = _csr(batch)
             y = batch.column("y").to_numpy(zero_copy_only=False)
             w = batch.column("w").to_numpy(zero_copy_only=False)
-            m = _margins(rows, idx, vals, n, coef, intercept)
+            m = _margins(rows, idx, vals, n, coef, intercept, coef_t)
             if kind == LOGISTIC and k == 1:
                 s = np.where(y == 1, 1.0, -1.0)
                 z = s * m[:, 0]
@@ -145,22 +165,46 @@ def _partial_gradient_fn(kind: str, c_reg: float, bc):
                 r = -2.0 * c_reg * w[:, None] * s * hinge
             g_b += r.sum(axis=0)
             if len(idx):
-                contrib = r[rows] * vals[:, None]
-                for c in range(k):
-                    g_w[c] += np.bincount(idx, weights=contrib[:, c], minlength=d)
-        out = np.concatenate([[loss], g_w.ravel(), g_b])
-        yield pa.RecordBatch.from_arrays([pa.array([out.tolist()], type=pa.list_(pa.float64()))], names=["g"])
+                # Feature-major cell index idx * K + class: one bincount for all classes.
+                cells = (idx[:, None].astype(np.int64) * k + np.arange(k)).ravel()
+                g_w += np.bincount(cells, weights=(r[rows] * vals[:, None]).ravel(), minlength=d * k)
+        out = np.concatenate([[loss], g_w.reshape(d, k).T.ravel(), g_b])
+        if as_binary:
+            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], type=pa.binary())], names=["g"])
+        else:
+            packed = pa.ListArray.from_arrays(pa.array([0, len(out)], type=pa.int32()), pa.array(out))
+            yield pa.RecordBatch.from_arrays([packed], names=["g"])
 
     return run
 
 
-def _distributed_loss_grad(rows: DataFrame, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray):
+# Largest number of partial gradients that are summed on the driver.
+DRIVER_FAN_IN = 32
+
+
+def _distributed_loss_grad(rows: DataFrame, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray,
+                           num_parts: int | None = None):
+    """Loss and gradient summed over all rows.
+
+    Every partition emits one dense K x (D + 1) partial gradient. Up to ``DRIVER_FAN_IN``
+    partitions, the partials are fetched as Arrow binary and added on the driver (model-
+    sized, bounded by the fan-in). Beyond that, the JVM first sums them in about sqrt(P)
+    groups, so no single task receives all P partials and the driver only the group sums.
+    """
     spark = rows.sparkSession
     bc = spark.sparkContext.broadcast((coef, intercept))
+    num_parts = num_parts or rows.rdd.getNumPartitions()
     try:
-        parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc), "g array<double>")
-        total = parts.select(Summarizer.sum(array_to_vector("g")).alias("s")).select(vector_to_array("s").alias("s"))
-        vec = np.asarray(total.first()["s"])
+        if num_parts <= DRIVER_FAN_IN:
+            parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc, as_binary=True), "g binary").toArrow()
+            vec = np.sum([np.frombuffer(b, dtype=np.float64) for b in parts.column("g").to_pylist()], axis=0)
+        else:
+            groups = math.isqrt(num_parts - 1) + 1
+            parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc), "g array<double>")
+            sums = (parts.groupBy((F.spark_partition_id() % groups).alias("_grp"))
+                    .agg(Summarizer.sum(array_to_vector("g")).alias("g"))
+                    .select(vector_to_array("g").alias("g")).toArrow())
+            vec = np.sum([np.asarray(v) for v in sums.column("g").to_pylist()], axis=0)
     finally:
         bc.unpersist()
     k, d = coef.shape
@@ -226,16 +270,17 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 2000, gtol: float = 1e-5, ftol: f
 
 
 def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features: int, c_reg: float,
-                   max_iter: int, gtol: float) -> LinearModel:
+                   max_iter: int, gtol: float, ftol: float) -> LinearModel:
     k_all = len(labels)
     k = 1 if (kind == LOGISTIC and k_all == 2) else k_all
     d = num_features
     penalise_intercept = kind == LINEAR_SVM
+    num_parts = rows.rdd.getNumPartitions()
 
     def fun(theta):
         coef = theta[:k * d].reshape(k, d)
         intercept = theta[k * d:]
-        loss, g_w, g_b = _distributed_loss_grad(rows, kind, c_reg, coef, intercept)
+        loss, g_w, g_b = _distributed_loss_grad(rows, kind, c_reg, coef, intercept, num_parts)
         f = loss + 0.5 * float(np.sum(coef * coef))
         g_w = g_w + coef
         if penalise_intercept:
@@ -243,7 +288,7 @@ def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features:
             g_b = g_b + intercept
         return f, np.concatenate([g_w.ravel(), g_b])
 
-    theta, iters, ok = lbfgs(fun, np.zeros(k * d + k), max_iter=max_iter, gtol=gtol)
+    theta, iters, ok = lbfgs(fun, np.zeros(k * d + k), max_iter=max_iter, gtol=gtol, ftol=ftol)
     coef = theta[:k * d].reshape(k, d)
     intercept = theta[k * d:]
     if k == 1 and k_all == 2:
@@ -253,22 +298,22 @@ def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features:
 
 
 def fit_logistic(rows: DataFrame, labels: list[str], num_features: int, c_reg: float = 1.0,
-                 max_iter: int = 2000, gtol: float = 1e-5) -> LinearModel:
+                 max_iter: int = 2000, gtol: float = 1e-5, ftol: float = 1e-12) -> LinearModel:
     """Multinomial logistic regression minimising C * sum w_i * (-ln p_i[y_i]) + 1/2 ||coef||^2.
 
     The intercept is not penalised. With two labels a single binomial vector is fitted
     for the second label and the first label gets zeros.
     """
-    return _fit_iterative(rows, LOGISTIC, labels, num_features, c_reg, max_iter, gtol)
+    return _fit_iterative(rows, LOGISTIC, labels, num_features, c_reg, max_iter, gtol, ftol)
 
 
 def fit_linear_svm(rows: DataFrame, labels: list[str], num_features: int, c_reg: float = 1.0,
-                   max_iter: int = 2000, gtol: float = 1e-5) -> LinearModel:
+                   max_iter: int = 2000, gtol: float = 1e-5, ftol: float = 1e-12) -> LinearModel:
     """One-vs-rest squared-hinge SVM, intercept penalised, all classes fitted in the same passes.
 
     Per class: 1/2 (||w||^2 + b^2) + C * sum w_i * max(0, 1 - y_i (w.x_i + b))^2.
     """
-    return _fit_iterative(rows, LINEAR_SVM, labels, num_features, c_reg, max_iter, gtol)
+    return _fit_iterative(rows, LINEAR_SVM, labels, num_features, c_reg, max_iter, gtol, ftol)
 
 
 def naive_bayes_table(rows: DataFrame, labels: list[str], num_features: int, alpha: float) -> DataFrame:

@@ -20,6 +20,7 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,12 @@ DISPLAY_NAMES = {models.LOGISTIC: "Logistic Regression", models.LINEAR_SVM: "Lin
                  models.NAIVE_BAYES: "Multinomial Naive Bayes"}
 FIT_ORDER = {models.LOGISTIC: 1, models.LINEAR_SVM: 2, models.NAIVE_BAYES: 3}
 MAX_ITER = 2000
-GTOL = 1e-6
+# Stopping rule of the iterative fits, as the original solvers apply it to their objective
+# averaged over the row weights: max |gradient| <= TOL there (TOL * sum of weights on the
+# summed objective fitted here), or a relative decrease of the objective <= 64 machine
+# epsilons between steps.
+TOL = 1e-4
+FTOL = 64 * float(np.finfo(float).eps)
 
 
 def python_round(x: float, places: int = 4) -> float:
@@ -134,10 +140,10 @@ def fit_model(kind: str, vectors: DataFrame, labels: list[str], num_features: in
         weights = {r["label"]: r["weight"] for r in features.balanced_class_weights(vectors, "label").collect()}
     rows = models.design_rows(vectors, "label", labels, weights)
     try:
-        if kind == models.LOGISTIC:
-            return models.fit_logistic(rows, labels, num_features, c, MAX_ITER, GTOL)
-        if kind == models.LINEAR_SVM:
-            return models.fit_linear_svm(rows, labels, num_features, c, MAX_ITER, GTOL)
+        if kind in (models.LOGISTIC, models.LINEAR_SVM):
+            gtol = TOL * float(rows.agg(F.sum("w")).first()[0] or 0.0)
+            fit = models.fit_logistic if kind == models.LOGISTIC else models.fit_linear_svm
+            return fit(rows, labels, num_features, c, MAX_ITER, gtol, FTOL)
         return models.fit_naive_bayes(rows, labels, num_features, alpha)
     finally:
         rows.unpersist()
