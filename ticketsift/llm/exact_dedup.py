@@ -19,11 +19,12 @@ import pandas as pd
 import pyarrow.fs
 import pyarrow.parquet
 from pyspark import TaskContext
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketsift.llm.arrow_text import SPACE_PATTERN
+from ticketsift.llm.gap_code import decode_gaps, encode_gaps
+from ticketsift.llm.places import add_place
 from ticketsift.llm.shared_files import open_folder
 from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
@@ -32,49 +33,17 @@ HASH_BITS = 48  # wrong suspects stay rare, and grouping by text clears them
 HASHES_PER_OWNER = 1 << 20
 
 
-def encode_gaps(values: np.ndarray) -> tuple[int, bytes, bytes]:
-    """Golomb-Rice code of sorted distinct integers: remainder width, quotients (unary), remainders."""
-    gaps = np.diff(values, prepend=0)
-    width = max(0, int(np.log2(max(1.0, float(gaps.mean())))))
-    ends = np.cumsum((gaps >> width) + 1)
-    unary = np.zeros(int(ends[-1]), bool)
-    unary[ends - 1] = True
-    low = (gaps[:, None] >> np.arange(width)) & 1
-    return width, np.packbits(unary).tobytes(), np.packbits(low.astype(bool)).tobytes()
-
-
-def decode_gaps(count: int, width: int, unary: bytes, low: bytes) -> np.ndarray:
-    """The integers that ``encode_gaps`` coded."""
-    ends = np.flatnonzero(np.unpackbits(np.frombuffer(unary, np.uint8)))[:count]
-    bits = np.unpackbits(np.frombuffer(low, np.uint8))[:count * width].reshape(count, width)
-    gaps = ((np.diff(ends, prepend=-1) - 1) << width) + (bits.astype(np.int64) << np.arange(width)).sum(axis=1)
-    return np.cumsum(gaps)
-
-
 def normalized(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_PATTERN, " ")
 
 
-def _with_part(docs: DataFrame, text_col: str) -> DataFrame:
+def _stage(docs: DataFrame, text_col: str) -> DataFrame:
     """``row`` (all columns), ``text`` (normalised), ``hash`` and ``part``, the file that holds the row.
 
-    The exchange comes back to the same texts in a second scan, so rows need a place that
-    outlives a task. Tables that don't come straight from files are written out first.
+    The exchange comes back to the same texts in a second scan, so a sender is a file, not a task.
     """
-    try:
-        place = docs.metadataColumn("_metadata")["file_path"]
-        docs.select(place)
-    except AnalysisException:
-        path = f"{shared_dir(docs.sparkSession)}/exact-dedup-{uuid.uuid4().hex}/rows"
-        docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).write.parquet(path)
-        docs = docs.sparkSession.read.parquet(path)
-        place = docs.metadataColumn("_metadata")["file_path"]
-        row = F.col("row")
-        staged = docs.select("row", normalized(row[text_col]).alias("text"), F.xxhash64(place).alias("part"))
-    else:
-        staged = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-                             normalized(docs[text_col]).alias("text"), F.xxhash64(place).alias("part"))
-    return staged.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 64 - HASH_BITS))
+    return (add_place(docs).select("row", normalized(F.col("row")[text_col]).alias("text"), F.col("file").alias("part"))
+            .withColumn("hash", F.shiftrightunsigned(F.xxhash64("text"), 64 - HASH_BITS)))
 
 
 def _send(owners: int):
@@ -158,7 +127,7 @@ def duplicate_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     them count as kept). Rows that repeat the smallest id can't be told apart by id and are
     all reported as kept; ``drop_duplicates`` keeps one of them.
     """
-    staged = _with_part(docs, text_col)
+    staged = _stage(docs, text_col)
     suspect = _suspects(staged)
     groups = (staged.where(suspect).groupBy("text").agg(F.min(F.col("row")[id_col]).alias("keep"), F.count("*").alias("size"))
               .select(F.sha2("text", 256).alias("digest"), "keep", "size"))
@@ -175,7 +144,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Keeps all columns as they are. Rows without an id come last; of rows that repeat both
     text and id, one stays.
     """
-    staged = _with_part(docs, text_col)
+    staged = _stage(docs, text_col)
     suspect = _suspects(staged)
     marked = staged.select("row", "text", suspect.alias("suspect"))
     id_ = F.col("row")[id_col]
