@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketsift.llm.places import add_place
@@ -40,25 +40,28 @@ event example export feature field file filter final first folder font footer fo
 handler header height help hidden history home host html icon image import index info input install item java key label language last
 layout left level library license light line link list local location login logo""".split()
 
-FEATURES = {
-    "length": F.least(F.length("candidate"), F.lit(512)),
-    "digit_share": F.regexp_count("candidate", F.lit("[0-9]")) / F.length("candidate"),
-    "upper_share": F.regexp_count("candidate", F.lit("[A-Z]")) / F.length("candidate"),
-    "distinct_characters": F.size(F.array_distinct(F.split(F.substring("candidate", 1, 512), ""))),
-    "kind_changes": F.regexp_count("candidate", F.lit(
-        "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / F.length("candidate"),
-    "usual_pairs": F.regexp_count(F.lower("candidate"), F.lit(
-        "(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|de|la|ch|ei|ie|qu)")) / F.length("candidate"),
-    "repeated_pairs": F.regexp_count("candidate", F.lit(r"(?=(.)\1)")) / F.length("candidate"),
-    "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
-    / F.length("candidate"),
-    "separators": F.regexp_count("candidate", F.lit("[+/_-]")) / F.length("candidate"),
-    "in_path": F.col("before").rlike(IN_PATH).cast("int"),
-    "assigned": F.col("before").rlike(ASSIGNED).cast("int"),
-    "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("int"),
-    "credential_near": F.col("before").rlike(CREDENTIAL_NAMES).cast("int"),
-    "harmless_near": F.col("before").rlike(HARMLESS_NAMES).cast("int"),
-}
+
+def finding_features() -> dict[str, Column]:
+    """What the forest sees of a finding, from the columns ``candidate``, ``before`` and ``after``."""
+    return {
+        "length": F.least(F.length("candidate"), F.lit(512)),
+        "digit_share": F.regexp_count("candidate", F.lit("[0-9]")) / F.length("candidate"),
+        "upper_share": F.regexp_count("candidate", F.lit("[A-Z]")) / F.length("candidate"),
+        "distinct_characters": F.size(F.array_distinct(F.split(F.substring("candidate", 1, 512), ""))),
+        "kind_changes": F.regexp_count("candidate", F.lit(
+            "(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])")) / F.length("candidate"),
+        "usual_pairs": F.regexp_count(F.lower("candidate"), F.lit(
+            "(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|de|la|ch|ei|ie|qu)")) / F.length("candidate"),
+        "repeated_pairs": F.regexp_count("candidate", F.lit(r"(?=(.)\1)")) / F.length("candidate"),
+        "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
+        / F.length("candidate"),
+        "separators": F.regexp_count("candidate", F.lit("[+/_-]")) / F.length("candidate"),
+        "in_path": F.col("before").rlike(IN_PATH).cast("int"),
+        "assigned": F.col("before").rlike(ASSIGNED).cast("int"),
+        "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("int"),
+        "credential_near": F.col("before").rlike(CREDENTIAL_NAMES).cast("int"),
+        "harmless_near": F.col("before").rlike(HARMLESS_NAMES).cast("int"),
+    }
 
 
 def _with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
@@ -82,8 +85,9 @@ def label_findings(findings: DataFrame) -> DataFrame:
     Secrets are keys of a known issuer and random-looking values assigned to the name of a
     credential. False alarms are numbers, paths, values with a harmless name and plain words.
     """
+    features = finding_features()
     named = F.col("before").rlike(CREDENTIAL_NAMES + r"[\w.-]*[\"']?\s*" + ASSIGNED)
-    plain = F.col("candidate").rlike("^[0-9+/_-]+$") | (FEATURES["dictionary_share"] > 0.5) | (FEATURES["distinct_characters"] < 6)
+    plain = F.col("candidate").rlike("^[0-9+/_-]+$") | (features["dictionary_share"] > 0.5) | (features["distinct_characters"] < 6)
     harmless = plain | F.col("before").rlike(IN_PATH) | F.col("before").rlike(HARMLESS_NAMES + r"\W*$")
     secret = F.when(harmless, 0).when(F.col("candidate").rlike(ISSUED) | named, 1)
     return findings.withColumn("is_secret", secret).where("is_secret is not null")
@@ -104,8 +108,8 @@ class SecretFilter:
 
 
 def _assemble(findings: DataFrame) -> DataFrame:
-    described = findings.withColumns({f"feature_{k}": F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in FEATURES.items()})
-    return VectorAssembler(inputCols=[f"feature_{k}" for k in FEATURES], outputCol="features").transform(described)
+    features = {f"feature_{k}": F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in finding_features().items()}
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(findings.withColumns(features))
 
 
 def fit_filter(labelled: DataFrame, finding_rows: int = FINDING_ROWS) -> SecretFilter:
