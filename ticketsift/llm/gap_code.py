@@ -29,10 +29,11 @@ def decode_gaps(count: int, width: int, unary: bytes, low: bytes) -> np.ndarray:
 
 
 def encode_counts(counts: np.ndarray) -> bytes:
-    """32-bit counts byte plane by byte plane: small ones leave runs of zeros that compress well."""
-    return counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """32-bit counts bit by bit: small ones leave planes of zeros that compress to nothing."""
+    return len(counts).to_bytes(4, "little") + np.packbits(counts >> np.arange(32)[:, None] & 1 == 1, axis=1).tobytes()
 
 
 def decode_counts(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    count = int.from_bytes(data[:4], "little")
+    planes = np.unpackbits(np.frombuffer(data, np.uint8, offset=4).reshape(32, -1), axis=1, count=count)
+    return (planes.astype(np.int64) << np.arange(32)[:, None]).sum(axis=0)

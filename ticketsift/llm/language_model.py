@@ -32,6 +32,7 @@ from ticketsift.sources.tables import read_table
 
 BLOCK_ROWS = 2048
 KEY_BITS = 56
+PAIR_BITS = 48  # far more pairs than tokens travel; one in a million may share a key with another
 DISCOUNTED = 5  # counts up to this are discounted
 END, BEGIN = 0x6E64, 0x626567696E  # stand for the end and the start of a text among word hashes
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -57,7 +58,7 @@ class TextBlock:
         self.token_counts = np.bincount(self.token[learned], minlength=len(self.token_keys))
         self.token_counts[spot[-1]] = train.sum()  # the start of a text precedes as many tokens
         self.start = spot[-1]
-        pairs = ((hashes[before] * MULTIPLIER + hashes[tokens]) >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        pairs = ((hashes[before] * MULTIPLIER + hashes[tokens]) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
         self.pair_keys, first, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
         self.pair_counts = np.bincount(self.pair[learned], minlength=len(self.pair_keys))
         self.pair_token, self.pair_context = self.token[first], self.context[first]
@@ -71,8 +72,9 @@ def _send(ranges: int):
                 rows = batch.filter(pa.array(blocks == number))
                 block = TextBlock(rows["text"], rows["train"].to_numpy(zero_copy_only=False))
                 out = []
-                for order, keys, counts in ((0, block.token_keys, block.token_counts), (1, block.pair_keys, block.pair_counts)):
-                    place = keys // -(-(1 << KEY_BITS) // ranges)
+                for order, bits, keys, counts in ((0, KEY_BITS, block.token_keys, block.token_counts),
+                                                  (1, PAIR_BITS, block.pair_keys, block.pair_counts)):
+                    place = keys // -(-(1 << bits) // ranges)
                     starts = np.flatnonzero(np.diff(place, prepend=-1))
                     for a, b in zip(starts, [*starts[1:], len(keys)], strict=True):
                         out.append((order * ranges + int(place[a]), int(number), int(b - a), *encode_gaps(keys[a:b]), encode_counts(counts[a:b])))
@@ -88,7 +90,8 @@ START_KEY = BEGIN >> (64 - KEY_BITS)
 
 
 def _total(ranges: int):
-    """Totals of one range of keys. A block hears of a key only if the total differs from its own count.
+    """Totals of one range of keys. A block hears of a pair only if the total differs from its own count,
+    and of a token only if other blocks have it too.
 
     ``mine`` marks, of the blocks that hear of a key, the one that answers for it later; if
     a block's own count is the total, that block does, and no other is marked.
@@ -102,10 +105,12 @@ def _total(ranges: int):
         holder = np.full(len(keys), len(where))
         np.minimum.at(holder, where, np.where(own == totals[where], -1 - np.arange(len(where)), np.arange(len(where))))
         mine = holder[where] == np.arange(len(where))
+        spread = np.bincount(where, minlength=len(keys)) > 1
+        told_of = (spread & (totals > 0))[where] if sent["range"].iloc[0] < ranges else totals[where] != own
         rows, real = [], totals[keys != START_KEY] if sent["range"].iloc[0] < ranges else totals
         counted = [int((real == r).sum()) for r in range(1, DISCOUNTED + 2)] + [int((real > 0).sum()), int(real.sum())]
         for k, (block, a, b) in enumerate(zip(sent["block"], sizes[:-1], sizes[1:], strict=True)):
-            told = np.flatnonzero(totals[where[a:b]] != own[a:b])
+            told = np.flatnonzero(told_of[a:b])
             found = where[a:b][told]
             rows.append((sent["range"].iloc[0] // ranges, block, len(told), *encode_gaps(keys[found]), encode_counts(totals[found]),
                          np.packbits(mine[a:b][told]).tobytes(), *(counted if k == 0 else [0] * len(counted))))
@@ -155,27 +160,40 @@ class Model:
         return self.pair_factor[np.minimum(counts, DISCOUNTED + 1)] * counts
 
 
-def _learn(block: TextBlock, answers: list[dict]) -> np.ndarray:
-    """Put the totals of all blocks in place of the block's own counts. Tells which pairs this block answers for."""
-    mine = block.pair_counts > 0
+def _learn(block: TextBlock, answers: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Put the totals of all blocks in place of the block's own counts.
+
+    Tells which pairs this block answers for, and which tokens other blocks have too.
+    """
+    mine, shared, marked = block.pair_counts > 0, np.zeros(len(block.token_keys), bool), [np.empty(0, np.int64)]
     for r in answers:
-        if not r["count"]:
-            continue
         keys, totals = decode_gaps(r["count"], r["width"], r["unary"], r["low"]), decode_counts(r["counts"])
-        marks = np.unpackbits(np.frombuffer(r["mine"], np.uint8))[:len(keys)].astype(bool)
         if r["order"]:
             at = np.searchsorted(block.pair_keys, keys)
-            block.pair_counts[at] = totals
-            mine[at] = False
-            mine[at[marks]] = True
+            block.pair_counts[at], mine[at] = totals, False
+            marked.append(at[np.unpackbits(np.frombuffer(r["mine"], np.uint8))[:len(keys)].astype(bool)])
         else:
-            block.token_counts[np.searchsorted(block.token_keys, keys)] = totals
-    return mine & (block.pair_counts > 0)
+            at = np.searchsorted(block.token_keys, keys)
+            block.token_counts[at], shared[at] = totals, True
+    mine[np.concatenate(marked)] = True
+    return mine & (block.pair_counts > 0), shared
 
 
-def _as_block(docs: pa.Table) -> TextBlock:
+def _open(rows: pa.Table) -> tuple[pa.Table, TextBlock, np.ndarray, np.ndarray]:
+    """A block's documents and what ``_learn`` makes of them, from its rows of both kinds."""
+    is_answer = pc.is_valid(rows["totals"])
+    docs = rows.filter(pc.invert(is_answer))
     texts = docs["text"].combine_chunks()
-    return TextBlock(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, docs["train"].to_numpy())
+    block = TextBlock(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, docs["train"].to_numpy())
+    return docs, block, *_learn(block, rows.filter(is_answer)["totals"].to_pylist())
+
+
+def _follower_sums(block: TextBlock, model: Model, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token as context, the shares of the followers that this block answers for."""
+    context, size = block.pair_context[mine], len(block.token_keys)
+    alone = model.token_probability(block.token_counts[block.pair_token[mine]])
+    return (np.bincount(context, model.discounted(block.pair_counts[mine]), size).astype(float),
+            np.bincount(context, alone, size).astype(float))
 
 
 def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,38 +218,29 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     summary = {r["order"]: r.asDict() for r in totals.groupBy("order").agg(*[F.sum(c).alias(c) for c in SUMMARY]).collect()}
     nothing = dict.fromkeys(SUMMARY, 0)
     model = Model(summary.get(0, nothing), summary.get(1, nothing))
-    told = totals.where("count > 0").select("block", "order", "count", "width", "unary", "low", "counts", "mine")
-
-    def sum_followers(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """For each context in the block: the shares of the followers that this block answers for."""
-        block = _as_block(docs)
-        mine = _learn(block, answers.to_pylist())
-        context, size = block.pair_context[mine], len(block.token_keys)
-        seen = np.unique(block.pair_context)
-        return pa.table({"block": np.full(len(seen), docs["block"][0].as_py()), "context": block.token_keys[seen],
-                         "given": np.bincount(context, model.discounted(block.pair_counts[mine]), size)[seen].astype(float),
-                         "lower": np.bincount(context, model.token_probability(block.token_counts[block.pair_token[mine]]), size)[seen].astype(float)})
-
-    grouped = texts.groupBy("block")
-    parts = grouped.cogroup(told.groupBy("block")).applyInArrow(sum_followers, "block long, context long, given double, lower double")
+    answers = totals.where("count > 0").select("block", F.struct("order", "count", "width", "unary", "low", "counts", "mine").alias("totals"))
+    blocks = texts.unionByName(answers, allowMissingColumns=True).groupBy("block")
+
+    def sum_followers(rows: pa.Table) -> pa.Table:
+        """Sums for contexts that other blocks have too. What no other block has needs no sending."""
+        _, block, mine, shared = _open(rows)
+        given, lower = _follower_sums(block, model, mine)
+        sent = np.intersect1d(np.flatnonzero(shared), block.pair_context)
+        return pa.table({"block": np.full(len(sent), rows["block"][0].as_py()), "context": block.token_keys[sent],
+                         "given": given[sent], "lower": lower[sent]})
+
+    parts = blocks.applyInArrow(sum_followers, "block long, context long, given double, lower double")
     everywhere = Window.partitionBy("context")
     sums = parts.select("block", "context", F.sum("given").over(everywhere).alias("given"), F.sum("lower").over(everywhere).alias("lower"))
-    tables = told.select("block", F.struct("order", "count", "width", "unary", "low", "counts", "mine").alias("totals"),
-                         F.lit(None).cast("struct<context: long, given: double, lower: double>").alias("sums")).unionByName(
-        sums.select("block", F.lit(None).cast("struct<order: long, count: long, width: long, unary: binary, low: binary, counts: binary, mine: binary>")
-                    .alias("totals"), F.struct("context", "given", "lower").alias("sums")))
-
-    def score(docs: pa.Table, found: pa.Table) -> pa.Table:
-        block = _as_block(docs)
-        is_sum = pc.is_valid(found["sums"])
-        _learn(block, found.filter(pc.invert(is_sum))["totals"].to_pylist())
-        context, shares, alone = (pc.struct_field(found.filter(is_sum)["sums"], k).to_numpy() for k in ("context", "given", "lower"))
-        given, lower = np.zeros(len(block.token_keys)), np.zeros(len(block.token_keys))
-        at = np.searchsorted(block.token_keys, context)
-        given[at], lower[at] = shares, alone
+
+    def score(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        docs, block, mine, _ = _open(rows)
+        given, lower = _follower_sums(block, model, mine)
+        at = np.searchsorted(block.token_keys, sums["context"].to_numpy())
+        given[at], lower[at] = sums["given"].to_numpy(), sums["lower"].to_numpy()
         return _scores(docs, block, model, given, lower)
 
-    return grouped.cogroup(tables.groupBy("block")).applyInArrow(score, (
+    return blocks.cogroup(sums.groupBy("block")).applyInArrow(score, (
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
         ).withColumnRenamed("id", id_col)
 
