@@ -2,8 +2,8 @@
 
 Encoding merges neighbouring pieces into longer vocabulary entries. A pair of bytes that
 occurs inside no entry can never be merged across, so the text may be cut there and the
-fragments encoded on their own. Real text has few distinct fragments: each batch encodes
-every distinct one once, and the ids are put together again with array operations.
+fragments encoded on their own. Real text has few distinct fragments: a task encodes each once,
+and the ids are put together again with array operations.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from ticketsift.sources.tables import read_table
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+KNOWN_FRAGMENTS = 1_000_000  # remembered between batches; others are encoded again
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -67,6 +68,7 @@ class FragmentCodec:
         if not suffix and not parts["normalizer"]:
             free |= LETTERS[:, None] & LETTERS[None]
         self.cut = free & ~inside
+        self.known, self.known_ids, self.known_ends = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
 
     def fragments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut at forced boundaries, and where each text's fragments begin."""
@@ -83,13 +85,19 @@ class FragmentCodec:
         """The ids of all texts in one array, and the offsets of each text in it."""
         pieces, bounds = self.fragments(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary
-        ids, lengths = [np.empty(0, np.uint32)], [0]
-        for at in range(0, len(distinct), 16384):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(distinct.slice(at, 16384).to_pylist(), add_special_tokens=False)]
-            lengths += map(len, found)
+        place = pc.index_in(coded.dictionary, value_set=self.known)
+        fresh = coded.dictionary.filter(pc.is_null(place))
+        ids, lengths = [self.known_ids], [np.diff(self.known_ends)]
+        for at in range(0, len(fresh), 16384):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh.slice(at, 16384).to_pylist(), add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        values, ends = ragged_take(np.concatenate(ids), np.cumsum(lengths), coded.indices.to_numpy(zero_copy_only=False))
+        all_ids, ends = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int64)
+        place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(fresh))
+        if len(self.known) + len(fresh) <= KNOWN_FRAGMENTS:
+            self.known, self.known_ids, self.known_ends = pa.concat_arrays([self.known, fresh]), all_ids, ends
+        values, ends = ragged_take(all_ids, ends, place[coded.indices.to_numpy(zero_copy_only=False)])
         return values, ends[bounds]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
