@@ -3,7 +3,7 @@
 A data set is a folder of files and a table ``manifest``. A file holds the ids of
 consecutive documents, in order of their ids, as little-endian 32-bit integers:
 
-* independent Zstandard frames of ``FRAME_IDS`` ids (the last may be shorter),
+* independent Zstandard frames of a fixed count of ids (the last may be shorter),
 * a skippable frame with the document index: how many documents, then each one's number,
   whether it has a number, and its count of ids,
 * a skippable frame with the seek table: for every frame its compressed size, its original
@@ -40,7 +40,7 @@ SEEK = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 MANIFEST = "part int, file string, docs long, tokens long, first_id long, last_id long"
 
 
-def _write_file(folder: str, rows: Iterator[pd.DataFrame]) -> tuple | None:
+def _write_file(folder: str, rows: Iterator[pd.DataFrame], frame_ids: int) -> tuple | None:
     """Write one file; a frame leaves memory as soon as it is full. Returns its manifest row."""
     files, path = open_folder(folder)
     part, index, seek, held = TaskContext.get().partitionId(), [], [], bytearray()
@@ -57,8 +57,8 @@ def _write_file(folder: str, rows: Iterator[pd.DataFrame]) -> tuple | None:
             out = out or files.open_output_stream(f"{path}/{name}", compression=None)
             index.append((0 if pd.isna(id_) else int(id_), not pd.isna(id_), len(ids) // 4))
             held += ids
-            while len(held) >= 4 * FRAME_IDS:
-                flush(4 * FRAME_IDS)
+            while len(held) >= 4 * frame_ids:
+                flush(4 * frame_ids)
     if out is None:
         return None
     if held:
@@ -75,7 +75,7 @@ def _write_file(folder: str, rows: Iterator[pd.DataFrame]) -> tuple | None:
 
 
 def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int | None = None, id_col: str = "doc_id",
-                 text_col: str = "text") -> None:
+                 text_col: str = "text", frame_ids: int = FRAME_IDS) -> None:
     """Encode every text and store its ids, in ascending order of the long ``id_col``, in a new folder.
 
     Each document ends with ``end_id`` if given. Null texts count as empty, rows without an
@@ -88,7 +88,7 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int | No
     ordered = plain.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first(), "text")
 
     def write(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done = _write_file(folder, rows)
+        done = _write_file(folder, rows, frame_ids)
         yield pd.DataFrame([done] if done else [], columns=["part", "file", "docs", "tokens", "first_id", "last_id"]).astype(
             {"first_id": "Int64", "last_id": "Int64"})
 
