@@ -60,3 +60,13 @@ def test_real_exports_match_csv_module(spark, sf001):
             assert {c: got[(r["export_id"], i)][c] for c in exports.TICKET_COLUMNS} == row
             n += 1
     assert n == len(got)
+
+
+def test_stray_quotes_and_empty_files_lose_nothing(spark):
+    """Made-up damaged files: a quote inside a field, a quote never closed, text after a closed quote, no text at all."""
+    text = 'ticket_id,subject,body\n1,5" pipe,plain\n2,"a ""b"" c"d,x\n3,"never closed,rest\n'
+    files = spark.createDataFrame([(1, "a.csv", text), (2, "b.csv", ""), (3, "c.csv", None)], "export_id long, file_name string, csv_text string")
+    got = {r.row_number: (r.ticket_id, r.subject, r.body) for r in exports.parse_exports(files).collect()}
+    assert got == {1: (1, '5" pipe', "plain"), 2: (2, 'a "b" cd', "x"), 3: (3, '"never closed', "rest")}
+    health = {r.export_id: (r.records, r.short_records, len(r.missing_columns)) for r in exports.export_health(files).collect()}
+    assert health == {1: (3, 0, 14), 2: (0, 0, 17), 3: (0, 0, 17)}

@@ -26,19 +26,21 @@ def _upper_gamma_q(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10000):
+        for _ in range(1_000_000):
             ap += 1.0
             term *= x / ap
             total += term
             if abs(term) < abs(total) * 1e-16:
                 break
+        else:
+            raise ArithmeticError(f"the chi-square tail did not converge for {2 * a:g} degrees of freedom")
         return max(0.0, 1.0 - total * math.exp(log_pref))
     tiny = 1e-300
     b = x + 1.0 - a
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in range(1, 1_000_000):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -48,8 +50,10 @@ def _upper_gamma_q(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
+    else:
+        raise ArithmeticError(f"the chi-square tail did not converge for {2 * a:g} degrees of freedom")
     return min(1.0, math.exp(log_pref) * h)
 
 

@@ -108,12 +108,12 @@ def top_fragments(df: DataFrame, text: str, k: int = 20, min_chars: int = 15) ->
 def fragment_class_spread(df: DataFrame, text: str, target: str, k: int = 20, min_chars: int = 15) -> DataFrame:
     """How each top fragment's occurrences spread over the label values (zero cells included).
 
-    The k top fragments are semi-joined by broadcast (k rows), so only their
-    occurrences are counted per label.
+    Fragments are counted once per label; the k top ones are picked from those counts.
     """
-    top = F.broadcast(top_fragments(df, text, k, min_chars).select("fragment"))
-    occ = fragments(df, text, min_chars, extra=[target]).join(top, "fragment", "left_semi")
-    counts = occ.groupBy("fragment", target).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    counts = (fragments(df, text, min_chars, extra=[target]).groupBy("fragment", target)
+              .agg(F.count(F.lit(1)).cast("long").alias("n")))
+    top = F.broadcast(counts.groupBy("fragment").agg(F.sum("n").alias("all_n"))
+                      .orderBy(F.desc("all_n"), F.asc("fragment")).limit(k).select("fragment"))
     labels = df.select(target).distinct()
     grid = top.crossJoin(F.broadcast(labels))
     w = Window.partitionBy("fragment")
@@ -143,7 +143,7 @@ def chi_square_independence(df: DataFrame, features: Sequence[str], target: str,
     joined = cells.join(by_value, ["feature", "value"]).join(by_label, ["feature", "label"])
     per_feature = joined.groupBy("feature").agg(
         F.sum("o").cast("long").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("row_n") * F.col("col_n"))).alias("s"),
+        F.sum(F.col("o") / F.col("row_n") * (F.col("o") / F.col("col_n"))).alias("s"),
         F.count_distinct("value").alias("r"),
         F.count_distinct("label").alias("c"))
     out = per_feature.select(

@@ -1,12 +1,10 @@
 """Text and categorical features: n-gram counts, vocabulary, IDF, TF-IDF, one-hot, assembly.
 
 Layout. A fitted vocabulary is a table (term, idx, cf, df, idf) whose size is bounded
-by ``max_features``; categories are a table (column_name, category, idx) bounded by the
-distinct values of a few low-cardinality columns. Both are broadcast, after checking
-their size, to the document side, which is never shuffled for the lookup.
+by ``max_features``, so it is broadcast to the document side. Categories are a table
+(column_name, category, idx) of any size; Spark chooses the join from it.
 
-Documents are turned into term counts inside each row (sort + run lengths), so the
-document-term table is produced without a shuffle. Scaling each document to unit
+Documents are hash-partitioned by key once; term counts and bags reuse that partitioning. Scaling each document to unit
 length needs all its terms together: the exploded, vocabulary-filtered terms are
 regrouped by document once, and the result is a compact sparse row per document
 (key, indices, values) that every model and scorer reads.
@@ -21,16 +19,6 @@ from pyspark.sql import functions as F
 
 from ticketsift.functions.text import normalize_expr, terms_expr, tokens_expr
 
-# Upper bound on rows of a table this module broadcasts (vocabulary, categories).
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, rows: int, what: str) -> DataFrame:
-    """Mark a table for broadcast after checking a known row count against the bound."""
-    if rows > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{what} has {rows} rows, above the broadcast bound {MAX_BROADCAST_ROWS}")
-    return F.broadcast(df)
-
 
 def normalize_text(df: DataFrame, key: str, text: str, out: str = "normalized") -> DataFrame:
     """Lower-case, compatibility-decompose and drop combining marks."""
@@ -94,7 +82,7 @@ def tfidf_vectors(bags: DataFrame, key: str, vocab: DataFrame, vocab_rows: int,
     Every document appears, including those with no known term (empty arrays). The
     vocabulary is broadcast; the one shuffle regroups the known terms by document.
     """
-    v = checked_broadcast(vocab.select("term", "idx", "idf"), vocab_rows, "vocabulary")
+    v = F.broadcast(vocab.select("term", "idx", "idf"))  # at most max_features rows
     terms = bags.select(key, *extra, F.explode_outer("bag").alias("t")).select(
         key, *extra, F.col("t.term").alias("term"), F.col("t.tf").alias("tf"))
     known = terms.join(v, "term", "left")
@@ -128,7 +116,7 @@ def fit_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def one_hot(df: DataFrame, key: str, categories: DataFrame, columns: Sequence[str], cat_rows: int,
             offset: int = 0) -> DataFrame:
     """(key, column_name, category, idx, value=1.0) for values seen at fitting; unseen give no row."""
-    cats = checked_broadcast(categories, cat_rows, "categories")
+    cats = categories
     long = (df.select(key, *[F.col(c).cast("string").alias(c) for c in columns])
             .unpivot([key], list(columns), "column_name", "category"))
     return (long.join(cats, ["column_name", "category"])
@@ -141,10 +129,10 @@ def assemble_vectors(df: DataFrame, key: str, text_vectors: DataFrame, categorie
     """Append the one-hot block (idx shifted by the vocabulary size) to each text vector.
 
     ``df`` holds the key and the (filled) category columns, one row per document; the
-    category lookup is a broadcast join on the category values, so indices are built
-    per row and the two blocks meet in one join on the key.
+    category lookup joins on the category values, and the two blocks meet in one join on
+    the key.
     """
-    cats = checked_broadcast(categories.select("column_name", "category", "idx"), cat_rows, "categories")
+    cats = categories.select("column_name", "category", "idx")
     long = (df.select(key, *[F.col(c).cast("string").alias(c) for c in columns])
             .unpivot([key], list(columns), "column_name", "category"))
     hot = (long.join(cats, ["column_name", "category"])

@@ -19,12 +19,11 @@ then the intercepts).
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,7 +76,7 @@ class LinearModel:
 
 
 # Training rows per task of an iterative fit: enough work per task to outweigh the task's
-# fixed cost, while the task count still grows with the data up to the cluster's cores.
+# fixed cost, while the task count grows with the data.
 ROWS_PER_TASK = 4096
 
 
@@ -86,7 +85,7 @@ def design_rows(vectors: DataFrame, label: str, labels: list[str], weights: dict
     """(y, w, indices, values) with y the label's position in ``labels``; persisted for iteration.
 
     Every fit step scans these rows once, so their partition count is set once here: by
-    default one task per ``ROWS_PER_TASK`` rows, at most one per core.
+    default one task per ``ROWS_PER_TASK`` rows.
     """
     spark = vectors.sparkSession
     lab_df = spark.createDataFrame([(lab, i, float(weights[lab]) if weights else 1.0)
@@ -94,8 +93,7 @@ def design_rows(vectors: DataFrame, label: str, labels: list[str], weights: dict
     rows = (vectors.join(F.broadcast(lab_df), vectors[label] == lab_df["_lab"])
             .select("y", "w", F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")))
     if not partitions:
-        cores = max(spark.sparkContext.defaultParallelism, 1)
-        partitions = min(cores, max(1, math.ceil(rows.count() / ROWS_PER_TASK)))
+        partitions = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
     current = rows.rdd.getNumPartitions()
     if partitions < current:
         rows = rows.coalesce(partitions)
@@ -127,7 +125,7 @@ def _margins(rows, idx, vals, n, coef, intercept, coef_t=None):
     return m + intercept
 
 
-def _partial_gradient_fn(kind: str, c_reg: float, bc, as_binary: bool = False):
+def _partial_gradient_fn(kind: str, c_reg: float, bc):
     """Per-partition data loss and gradient for all classes, as one array [loss, dW..., db...]."""
 
     def run(batches):
@@ -169,52 +167,43 @@ def _partial_gradient_fn(kind: str, c_reg: float, bc, as_binary: bool = False):
                 cells = (idx[:, None].astype(np.int64) * k + np.arange(k)).ravel()
                 g_w += np.bincount(cells, weights=(r[rows] * vals[:, None]).ravel(), minlength=d * k)
         out = np.concatenate([[loss], g_w.reshape(d, k).T.ravel(), g_b])
-        if as_binary:
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], type=pa.binary())], names=["g"])
-        else:
-            packed = pa.ListArray.from_arrays(pa.array([0, len(out)], type=pa.int32()), pa.array(out))
-            yield pa.RecordBatch.from_arrays([packed], names=["g"])
+        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], type=pa.binary())], names=["g"])
 
     return run
 
 
-# Largest number of partial gradients that are summed on the driver.
-DRIVER_FAN_IN = 32
-
-
-def _distributed_loss_grad(rows: DataFrame, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray,
-                           num_parts: int | None = None):
+def _distributed_loss_grad(rows: DataFrame, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray):
     """Loss and gradient summed over all rows.
 
-    Every partition emits one dense K x (D + 1) partial gradient. Up to ``DRIVER_FAN_IN``
-    partitions, the partials are fetched as Arrow binary and added on the driver (model-
-    sized, bounded by the fan-in). Beyond that, the JVM first sums them in about sqrt(P)
-    groups, so no single task receives all P partials and the driver only the group sums.
+    Every partition emits one dense K x (D + 1) partial gradient; Spark adds them up in a
+    tree, so neither a task nor the driver receives more than about sqrt(P) of them.
     """
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast((coef, intercept))
-    num_parts = num_parts or rows.rdd.getNumPartitions()
+    bc = rows.sparkSession.sparkContext.broadcast((coef, intercept))
     try:
-        if num_parts <= DRIVER_FAN_IN:
-            parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc, as_binary=True), "g binary").toArrow()
-            vec = np.sum([np.frombuffer(b, dtype=np.float64) for b in parts.column("g").to_pylist()], axis=0)
-        else:
-            groups = math.isqrt(num_parts - 1) + 1
-            parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc), "g array<double>")
-            sums = (parts.groupBy((F.spark_partition_id() % groups).alias("_grp"))
-                    .agg(Summarizer.sum(array_to_vector("g")).alias("g"))
-                    .select(vector_to_array("g").alias("g")).toArrow())
-            vec = np.sum([np.asarray(v) for v in sums.column("g").to_pylist()], axis=0)
+        parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc), "g binary").rdd
+        vec = parts.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(np.add)
     finally:
         bc.unpersist()
     k, d = coef.shape
     return float(vec[0]), vec[1:1 + k * d].reshape(k, d), vec[1 + k * d:]
 
 
-def lbfgs(fun, x0: np.ndarray, max_iter: int = 2000, gtol: float = 1e-5, ftol: float = 1e-12, memory: int = 10):
+def _feature_scale(rows: DataFrame, num_features: int, classes: int, c_reg: float) -> np.ndarray:
+    """About the root of the objective's curvature for each feature and, last, the intercept."""
+    cells = rows.select("w", F.inline(F.arrays_zip(F.col("indices").alias("idx"), F.col("values").alias("v"))))
+    sums = cells.groupBy("idx").agg(F.sum(F.col("w") * F.col("v") * F.col("v")).alias("s")).toPandas()
+    curvature = np.zeros(num_features + 1)
+    curvature[sums["idx"].to_numpy(dtype=int)] = sums["s"].to_numpy(dtype=float)
+    curvature[-1] = rows.agg(F.coalesce(F.sum("w"), F.lit(0.0))).first()[0]
+    share = 1.0 / max(classes, 2)
+    return np.sqrt(1.0 + c_reg * share * (1.0 - share) * curvature)
+
+
+def lbfgs(fun, x0: np.ndarray, max_iter: int = 2000, gtol: float = 1e-5, ftol: float = 1e-12, memory: int = 10,
+          scale: np.ndarray | float = 1.0):
     """Minimise a smooth function with L-BFGS and a backtracking (Armijo) line search.
 
-    ``fun(x) -> (f, g)``. Stops when max |g| <= gtol, the relative decrease of f falls
+    ``fun(x) -> (f, g)``. Stops when max |g * scale| <= gtol, the relative decrease of f falls
     below ftol, or after max_iter iterations. Returns (x, iterations, converged).
     """
     x = x0.copy()
@@ -222,7 +211,7 @@ def lbfgs(fun, x0: np.ndarray, max_iter: int = 2000, gtol: float = 1e-5, ftol: f
     s_hist: list[np.ndarray] = []
     y_hist: list[np.ndarray] = []
     for it in range(1, max_iter + 1):
-        if np.max(np.abs(g)) <= gtol:
+        if np.max(np.abs(g * scale)) <= gtol:
             return x, it - 1, True
         q = g.copy()
         alphas = []
@@ -275,20 +264,26 @@ def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features:
     k = 1 if (kind == LOGISTIC and k_all == 2) else k_all
     d = num_features
     penalise_intercept = kind == LINEAR_SVM
-    num_parts = rows.rdd.getNumPartitions()
+    per_feature = _feature_scale(rows, d, k_all, c_reg)
+    scale = np.concatenate([np.tile(per_feature[:-1], k), np.full(k, per_feature[-1])])
 
-    def fun(theta):
+    def fun(scaled):
+        theta = scaled / scale
         coef = theta[:k * d].reshape(k, d)
         intercept = theta[k * d:]
-        loss, g_w, g_b = _distributed_loss_grad(rows, kind, c_reg, coef, intercept, num_parts)
+        loss, g_w, g_b = _distributed_loss_grad(rows, kind, c_reg, coef, intercept)
         f = loss + 0.5 * float(np.sum(coef * coef))
         g_w = g_w + coef
         if penalise_intercept:
             f += 0.5 * float(np.sum(intercept * intercept))
             g_b = g_b + intercept
-        return f, np.concatenate([g_w.ravel(), g_b])
+        return f, np.concatenate([g_w.ravel(), g_b]) / scale
 
-    theta, iters, ok = lbfgs(fun, np.zeros(k * d + k), max_iter=max_iter, gtol=gtol, ftol=ftol)
+    # Steps are taken in units of each variable's curvature, which evens out rare and common terms.
+    scaled, iters, ok = lbfgs(fun, np.zeros(k * d + k), max_iter=max_iter, gtol=gtol, ftol=ftol, scale=scale)
+    theta = scaled / scale
+    if not ok:
+        warnings.warn(f"the {kind} fit stopped after {iters} steps before it reached its optimum", stacklevel=3)
     coef = theta[:k * d].reshape(k, d)
     intercept = theta[k * d:]
     if k == 1 and k_all == 2:

@@ -20,10 +20,15 @@ def validate_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
 def ingest_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     """Parse every export and write the rows as a Parquet table in the shared folder.
 
-    Returns the written table. Re-running overwrites it, so the job is idempotent.
+    Returns the written table. A second table, ``ingest_report``, tells for each file how many
+    records it has and how many were short of fields. Re-running overwrites both, so the job is
+    idempotent.
     """
-    parsed = exports.parse_exports(read_table(spark, root, "ticket_exports"))
+    files = read_table(spark, root, "ticket_exports")
+    parsed = exports.parse_exports(files)
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
     out = work_path(spark, "tables", tag, "ingested_tickets")
     parsed.write.mode("overwrite").parquet(out)
+    health = exports.export_health(files).select("export_id", "file_name", "records", "short_records")
+    health.write.mode("overwrite").parquet(work_path(spark, "tables", tag, "ingest_report"))
     return spark.read.parquet(out)

@@ -20,7 +20,6 @@ import hashlib
 import os
 from dataclasses import dataclass, field
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +28,17 @@ from ticketsift.functions.text import combine_text_expr, ustrip
 from ticketsift.operators import clean, features, metrics, models, split
 from ticketsift.plans.ticket_profile import DATA_COLUMNS
 from ticketsift.session import work_path
-from ticketsift.sources.model_store import TextModel, coefficient_frame, load_model, save_model
-from ticketsift.sources.tables import read_table
+from ticketsift.sources.model_store import TextModel, coefficient_frame, has_model, load_model, model_folder, save_model
+from ticketsift.sources.tables import read_table, table_version
 
 KEY = "ticket_id"
 DISPLAY_NAMES = {models.LOGISTIC: "Logistic Regression", models.LINEAR_SVM: "Linear SVM (LinearSVC)",
                  models.NAIVE_BAYES: "Multinomial Naive Bayes"}
 FIT_ORDER = {models.LOGISTIC: 1, models.LINEAR_SVM: 2, models.NAIVE_BAYES: 3}
 MAX_ITER = 2000
-# Stopping rule of the iterative fits, as the original solvers apply it to their objective
-# averaged over the row weights: max |gradient| <= TOL there (TOL * sum of weights on the
-# summed objective fitted here), or a relative decrease of the objective <= 64 machine
-# epsilons between steps.
-TOL = 1e-4
-FTOL = 64 * float(np.finfo(float).eps)
+# The iterative fits stop at this largest gradient entry of the summed objective, whatever the
+# number of rows. Its penalty bounds the distance to the optimum by the gradient's norm.
+GRADIENT_TOL = 3e-4
 
 
 def python_round(x: float, places: int = 4) -> float:
@@ -68,6 +64,20 @@ def report_dir(spark: SparkSession, root: str, name: str) -> str:
     return work_path(spark, "reports", tag, name)
 
 
+def _run_key(spark: SparkSession, root: str) -> tuple:
+    """Names a run's results: they hold for one session and one state of the tables."""
+    return (spark.sparkContext.applicationId, os.path.abspath(root), table_version(spark, root, "tickets"),
+            table_version(spark, root, "training_configs"))
+
+
+def stored_model(spark: SparkSession, root: str, task: str) -> TextModel:
+    """The stored model of ``type`` or ``queue``. It is trained only if none is stored yet."""
+    path = model_dir(spark, root, task)
+    if not has_model(spark, path):
+        run_type_training(spark, root) if task == "type" else run_queue_training(spark, root)
+    return load_model(spark, path)
+
+
 # ---------------------------------------------------------------------------------------
 # Shared steps
 
@@ -127,7 +137,7 @@ def vectorize(df: DataFrame, tm: TextModel, text: str, extra: list[str] | None =
     bags = features.term_bags(df, KEY, text, extra=[*cat_cols, *extra])
     vectors = features.tfidf_vectors(bags, KEY, tm.vocabulary, tm.vocab_size, extra=[*cat_cols, *extra])
     if cat_cols:
-        vectors = features.assemble_vectors(bags.select(KEY, *cat_cols), KEY, vectors.drop(*cat_cols),
+        vectors = features.assemble_vectors(df.select(KEY, *cat_cols), KEY, vectors.drop(*cat_cols),
                                             tm.categories, cat_cols, tm.category_rows, tm.vocab_size)
     return vectors
 
@@ -141,9 +151,8 @@ def fit_model(kind: str, vectors: DataFrame, labels: list[str], num_features: in
     rows = models.design_rows(vectors, "label", labels, weights)
     try:
         if kind in (models.LOGISTIC, models.LINEAR_SVM):
-            gtol = TOL * float(rows.agg(F.sum("w")).first()[0] or 0.0)
             fit = models.fit_logistic if kind == models.LOGISTIC else models.fit_linear_svm
-            return fit(rows, labels, num_features, c, MAX_ITER, gtol, FTOL)
+            return fit(rows, labels, num_features, c, MAX_ITER, GRADIENT_TOL, 0.0)
         return models.fit_naive_bayes(rows, labels, num_features, alpha)
     finally:
         rows.unpersist()
@@ -172,12 +181,12 @@ class TypeRun:
     winner_class_metrics: DataFrame
 
 
-_TYPE_RUNS: dict[tuple[str, str], TypeRun] = {}
+_TYPE_RUNS: dict[tuple, TypeRun] = {}
 
 
 def run_type_training(spark: SparkSession, root: str) -> TypeRun:
-    """Run the whole type job once per session and data folder; later calls reuse it."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(root))
+    """Run the whole type job once per session and state of the tables; later calls reuse it."""
+    memo = _run_key(spark, root)
     if memo in _TYPE_RUNS:
         return _TYPE_RUNS[memo]
     cfg = load_config(spark, root, 1)
@@ -243,16 +252,20 @@ def _collect_one(df: DataFrame) -> dict:
     return df.first().asDict()
 
 
+def _per_class_list(per_class: DataFrame) -> DataFrame:
+    """One row with the rounded metrics as a list by label; labels are values, so any label reads back."""
+    return per_class.agg(F.sort_array(F.collect_list(F.struct(
+        "label", F.bround("precision", 4).alias("precision"), F.bround("recall", 4).alias("recall"),
+        F.bround("f1", 4).alias("f1"), "support"))).alias("per_class"))
+
+
 def _training_report(spark, funnel: dict, class_counts: DataFrame, cfg: dict, board: DataFrame,
                      per_class: DataFrame, gate_open: bool, winner: str) -> DataFrame:
     """One-row report: row funnel, class counts, settings, leaderboard, winner's per-class metrics."""
-    counts = class_counts.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("label", "n"))))
-                              .alias("class_counts"))
+    counts = class_counts.agg(F.sort_array(F.collect_list(F.struct("label", "n"))).alias("class_counts"))
     lb = board.agg(F.sort_array(F.collect_list(F.struct("fit_order", "model", "accuracy", "macro_f1",
                                                         "weighted_f1", "selected"))).alias("leaderboard"))
-    pc = per_class.agg(F.map_from_entries(F.sort_array(F.collect_list(
-        F.struct("label", F.struct(F.bround("precision", 4).alias("precision"), F.bround("recall", 4).alias("recall"),
-                                   F.bround("f1", 4).alias("f1"), "support"))))).alias("per_class"))
+    pc = _per_class_list(per_class)
     base = spark.createDataFrame([(funnel["raw_rows"], funnel["dedup_rows"], funnel["duplicates_removed"],
                                    funnel["labelled_rows"], int(cfg["max_features"]), float(cfg["c"]),
                                    float(cfg["nb_alpha"]), float(cfg["accuracy_gate"]), float(cfg["test_fraction"]),
@@ -291,8 +304,7 @@ def training_report(spark: SparkSession, root: str) -> DataFrame:
 
 def save_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Train and store the type model; list the stored tables with their row counts."""
-    path = run_type_training(spark, root).model_path
-    return _stored_tables(spark, path)
+    return _stored_tables(spark, model_folder(spark, run_type_training(spark, root).model_path))
 
 
 def _stored_tables(spark: SparkSession, path: str) -> DataFrame:
@@ -302,10 +314,8 @@ def _stored_tables(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Load the stored type model (training it first if needed) and show its coefficient table."""
-    path = run_type_training(spark, root).model_path
-    tm = load_model(spark, path)
-    return coefficient_frame(spark, tm.model)
+    """Load the stored type model and show its coefficient table."""
+    return coefficient_frame(spark, stored_model(spark, root, "type").model)
 
 
 def arrivals_text(spark: SparkSession, root: str) -> DataFrame:
@@ -329,8 +339,7 @@ def label_arrivals(arrivals: DataFrame, tm: TextModel, out_col: str, text: str =
 
 
 def predict_ticket_types(spark: SparkSession, root: str) -> DataFrame:
-    path = run_type_training(spark, root).model_path
-    tm = load_model(spark, path)
+    tm = stored_model(spark, root, "type")
     return label_arrivals(arrivals_text(spark, root), tm, "predicted_type")
 
 
@@ -338,12 +347,12 @@ def predict_ticket_types(spark: SparkSession, root: str) -> DataFrame:
 # Models on every clean-labelled ticket
 
 
-_ALL_ROWS: dict[tuple[str, str], tuple] = {}
+_ALL_ROWS: dict[tuple, tuple] = {}
 
 
 def labelled_features(spark: SparkSession, root: str) -> tuple[FeatureSet, list[str]]:
     """TF-IDF (15,000 terms) fitted on every ticket with a type; persisted for the fits."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(root))
+    memo = _run_key(spark, root)
     if memo not in _ALL_ROWS:
         rows = type_rows(read_table(spark, root, "tickets"), dedupe=False)
         fs = fit_features(rows, "text", 15_000, extra=["label"])
@@ -354,7 +363,7 @@ def labelled_features(spark: SparkSession, root: str) -> tuple[FeatureSet, list[
 
 def _all_rows_model(spark: SparkSession, root: str, kind: str) -> models.LinearModel:
     fs, labels = labelled_features(spark, root)
-    fitted = _ALL_ROWS[(spark.sparkContext.applicationId, os.path.abspath(root))][2]
+    fitted = _ALL_ROWS[_run_key(spark, root)][2]
     if kind not in fitted:
         fitted[kind] = fit_model(kind, fs.vectors, labels, fs.num_features, 1.0, alpha=0.1,
                                  weighted=(kind == models.LOGISTIC))
@@ -416,8 +425,9 @@ def queue_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
                                                                "passed boolean"))
     clean.raise_on_failed_checks(report)
     sel = clean.select_features(tickets, KEY, QUEUE_TEXT, QUEUE_CATEGORIES, "queue")
-    filled, counts = clean.fill_categories(sel, KEY, QUEUE_CATEGORIES)
-    table = sel.select(KEY, QUEUE_TEXT, F.col("queue").alias("label")).join(filled, KEY)
+    _, counts = clean.fill_categories(sel, KEY, QUEUE_CATEGORIES)
+    table = sel.select(KEY, QUEUE_TEXT, F.col("queue").alias("label"),
+                       *[clean.fill_categories_expr(c).alias(c) for c in QUEUE_CATEGORIES])
     return table, counts
 
 
@@ -428,11 +438,11 @@ class QueueRun:
     fill_counts: list
 
 
-_QUEUE_RUNS: dict[tuple[str, str], QueueRun] = {}
+_QUEUE_RUNS: dict[tuple, QueueRun] = {}
 
 
 def run_queue_training(spark: SparkSession, root: str) -> QueueRun:
-    memo = (spark.sparkContext.applicationId, os.path.abspath(root))
+    memo = _run_key(spark, root)
     if memo in _QUEUE_RUNS:
         return _QUEUE_RUNS[memo]
     cfg = load_config(spark, root, 2)
@@ -459,6 +469,7 @@ def run_queue_training(spark: SparkSession, root: str) -> QueueRun:
 
 def _named_coefficients(spark: SparkSession, path: str) -> DataFrame:
     """(label, feature, coef) with 'term:<t>', '<column>=<category>' or '(intercept)'."""
+    path = model_folder(spark, path)
     coef = spark.read.parquet(os.path.join(path, "coefficients"))
     vocab = spark.read.parquet(os.path.join(path, "vocabulary"))
     meta = spark.read.parquet(os.path.join(path, "meta")).first()
@@ -521,25 +532,28 @@ def evaluate_saved_queue_model(spark: SparkSession, root: str) -> tuple[DataFram
 
 
 def evaluate_queue_model(spark: SparkSession, root: str) -> DataFrame:
-    """Train the queue model if this session has not, then evaluate the stored model."""
-    run_queue_training(spark, root)
+    """Evaluate the stored queue model on its holdout and write the report. Fails if the tickets changed since."""
+    tm = stored_model(spark, root, "queue")
     summary, per_class, matrix = evaluate_saved_queue_model(spark, root)
-    report = _evaluation_report(summary, per_class, matrix)
+    report = _evaluation_report(summary, per_class, matrix, tm)
     report.coalesce(1).write.mode("overwrite").json(report_dir(spark, root, "queue_evaluation"))
     return summary
 
 
-def _evaluation_report(summary: DataFrame, per_class: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Summary row plus per-class map and the confusion matrix as lists in label order."""
-    pc = per_class.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(
-        "label", F.struct(F.bround("precision", 4).alias("precision"), F.bround("recall", 4).alias("recall"),
-                          F.bround("f1", 4).alias("f1"), "support"))))).alias("per_class"))
+def _evaluation_report(summary: DataFrame, per_class: DataFrame, matrix: DataFrame, tm: TextModel) -> DataFrame:
+    """Summary row with what the model was trained on, per-class metrics and the confusion matrix in label order."""
+    pc = _per_class_list(per_class)
     rows = (matrix.groupBy("actual").agg(F.sort_array(F.collect_list(F.struct("predicted", "n"))).alias("cells"))
             .select("actual", F.transform("cells", lambda c: c["n"]).alias("counts")))
     mat = rows.agg(F.sort_array(F.collect_list(F.struct("actual", "counts"))).alias("m")).select(
         F.transform("m", lambda r: r["actual"]).alias("matrix_labels"),
         F.transform("m", lambda r: r["counts"]).alias("confusion_matrix"))
-    return summary.withColumn("model", F.lit("queue logistic regression")).crossJoin(pc).crossJoin(mat)
+    described = summary.withColumns({
+        "model": F.lit(DISPLAY_NAMES[models.LOGISTIC]), "target": F.lit("queue"),
+        "features": F.array(*[F.lit(c) for c in (QUEUE_TEXT, *tm.category_columns)]),
+        "split_method": F.lit("stratified by label"), "test_fraction": F.lit(float(tm.meta["test_fraction"])),
+        "seed": F.lit(int(tm.meta["seed"])), "class_labels": F.array(*[F.lit(label) for label in tm.model.labels])})
+    return described.crossJoin(pc).crossJoin(mat)
 
 
 def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -548,8 +562,7 @@ def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_ticket_queues(spark: SparkSession, root: str) -> DataFrame:
-    run_queue_training(spark, root)
-    tm = load_model(spark, model_dir(spark, root, "queue"))
+    tm = stored_model(spark, root, "queue")
     arr = read_table(spark, root, "ticket_arrivals").dropDuplicates(["arrival_id"])
     df = arr.select("arrival_id", KEY, F.coalesce("body", F.lit("")).alias("body"),
                     *[clean.fill_categories_expr(c).alias(c) for c in QUEUE_CATEGORIES])
@@ -561,8 +574,7 @@ def predict_arriving_tickets(spark: SparkSession, root: str) -> DataFrame:
     from ticketsift.streaming.arrivals import label_stream, read_labels
     from ticketsift.sources.tables import table_path
 
-    path = run_type_training(spark, root).model_path
-    tm = load_model(spark, path)
+    tm = stored_model(spark, root, "type")
     source = table_path(root, "ticket_arrivals")
     schema = read_table(spark, root, "ticket_arrivals").schema
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]

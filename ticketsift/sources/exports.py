@@ -25,11 +25,13 @@ NULL_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
 TICKET_COLUMNS = ("ticket_id", "subject", "body", "answer", "type", "queue", "priority", "language", "version",
                   "tag_1", "tag_2", "tag_3", "tag_4", "tag_5", "tag_6", "tag_7", "tag_8")
 
-# One record: a run of quoted fields and unquoted characters other than line breaks,
-# then its terminator. Possessive quantifiers keep the matcher from backtracking.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)(?:\r?\n|$)'
-# One field, preceded by a comma (a comma is put before every record first).
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,"]*+)'
+# One field. A quote is special only at its start; elsewhere, or if it is never closed, it is
+# text like any other. Possessive quantifiers keep the matcher from backtracking.
+FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]|\r(?!\n))*+'
+# One record that isn't blank, then its terminator.
+RECORD_PATTERN = rf"(?=[^\r\n])({FIELD}(?:,{FIELD})*+)(?:\r?\n|$)"
+# A comma is put before every record first.
+FIELD_PATTERN = f",({FIELD})"
 
 
 def records_expr(text: Column) -> Column:
@@ -43,10 +45,10 @@ def fields_expr(record: Column) -> Column:
 
 
 def unquote_expr(field: Column) -> Column:
-    """Remove the outer quotes of a quoted field and undouble its inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    """Remove the quotes around a field's quoted start and undouble those inside it."""
+    pattern = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
+    inner = F.regexp_replace(F.regexp_extract(field, pattern, 1), '""', '"')
+    return F.when(field.rlike(pattern), F.concat(inner, F.regexp_extract(field, pattern, 2))).otherwise(field)
 
 
 def is_missing(value: Column) -> Column:
@@ -60,7 +62,7 @@ def parsed_records(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS)
         records_expr(F.col("csv_text")).alias("records"))
     with_header = files.select(
         "export_id", "file_name", "crlf",
-        F.transform(fields_expr(F.element_at("records", 1)), unquote_expr).alias("header"),
+        F.transform(fields_expr(F.try_element_at("records", F.lit(1))), unquote_expr).alias("header"),
         F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("data"))
     rec = with_header.select("export_id", "file_name", "crlf", "header", F.posexplode("data").alias("pos", "record"))
     return rec.select(
@@ -97,11 +99,11 @@ def export_health(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -
                                               F.count_if("short").cast("long").alias("short_records"),
                                               F.sum("nulls").cast("long").alias("null_fields"))
     files = exports.select(
-        "export_id", "file_name", F.col("csv_text").rlike(r"^[^\n]*\r\n").alias("crlf"),
-        F.transform(fields_expr(F.element_at(records_expr(F.col("csv_text")), 1)), unquote_expr).alias("header"))
+        "export_id", "file_name", F.coalesce(F.col("csv_text").rlike(r"^[^\n]*\r\n"), F.lit(False)).alias("crlf"),
+        F.transform(fields_expr(F.try_element_at(records_expr(F.col("csv_text")), F.lit(1))), unquote_expr).alias("header"))
     expected = F.array(*[F.lit(c) for c in columns])
     files = files.select("export_id", "file_name", "crlf",
-                         F.array_except(expected, F.col("header")).alias("missing_columns"))
+                         F.array_except(expected, F.coalesce("header", F.array().cast("array<string>"))).alias("missing_columns"))
     return (files.join(agg, "export_id", "left")
             .select("export_id", "file_name", F.coalesce("records", F.lit(0).cast("long")).alias("records"),
                     F.coalesce("short_records", F.lit(0).cast("long")).alias("short_records"),

@@ -8,7 +8,8 @@ A stored model is a folder of small tables:
 * ``meta``         - one row: kind, task, num_features, vocab_size, seed, test_fraction
   and the split fingerprint (rows, hash sum) of the training table.
 
-Every table is written with overwrite, so saving again replaces the earlier model.
+Every save writes a new folder and then points ``current`` to it, so a save that stops
+half-way leaves no mixture of two models.
 All tables are model-sized (bounded by the vocabulary cap times the classes), never
 data-sized.
 """
@@ -16,6 +17,7 @@ data-sized.
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -51,7 +53,8 @@ def coefficient_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def save_model(spark: SparkSession, tm: TextModel, path: str) -> None:
-    """Write the model's tables under ``path``, overwriting an earlier model there."""
+    """Write the model's tables in a new folder under ``path`` and make it the current one."""
+    root, path = path, os.path.join(path, uuid.uuid4().hex)
     tm.vocabulary.select("term", "idx", "idf").write.mode("overwrite").parquet(os.path.join(path, "vocabulary"))
     cats = tm.categories if tm.categories is not None else spark.createDataFrame(
         [], "column_name string, category string, idx int")
@@ -59,10 +62,11 @@ def save_model(spark: SparkSession, tm: TextModel, path: str) -> None:
     coefficient_frame(spark, tm.model).write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
     meta = {"kind": tm.model.kind, "num_features": tm.model.num_features, "vocab_size": tm.vocab_size,
             "category_rows": tm.category_rows, "category_columns": ",".join(tm.category_columns),
-            "labels": "\u0001".join(tm.model.labels)}
+            "labels": "\u0001".join(tm.model.labels), "converged": tm.model.converged}
     meta.update({k: str(v) for k, v in tm.meta.items()})
     spark.createDataFrame([tuple(str(v) for v in meta.values())], ", ".join(f"`{k}` string" for k in meta)) \
         .write.mode("overwrite").parquet(os.path.join(path, "meta"))
+    spark.createDataFrame([(os.path.basename(path),)], "folder string").write.mode("overwrite").parquet(os.path.join(root, "current"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -72,8 +76,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_model(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved under ``path``."""
+    return _exists(spark, os.path.join(path, "current", "_SUCCESS"))
+
+
+def model_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the tables of the current model under ``path``."""
+    if not has_model(spark, path):
+        raise FileNotFoundError(f"no complete model at {path}; train it first")
+    return os.path.join(path, spark.read.schema("folder string").parquet(os.path.join(path, "current")).first()["folder"])
+
+
 def load_model(spark: SparkSession, path: str) -> TextModel:
-    """Read a stored model; raise FileNotFoundError naming every missing table."""
+    """Read the current model; raise FileNotFoundError if there is none or a table is missing."""
+    path = model_folder(spark, path)
     missing = [p for p in PARTS if not _exists(spark, os.path.join(path, p))]
     if missing:
         raise FileNotFoundError(f"no complete model at {path}: missing {', '.join(missing)}; train it first")
@@ -97,5 +114,5 @@ def load_model(spark: SparkSession, path: str) -> TextModel:
     cat_cols = [c for c in meta["category_columns"].split(",") if c]
     cats = spark.read.parquet(os.path.join(path, "categories")) if cat_cols else None
     extra = {k: v for k, v in meta.items()
-             if k not in ("kind", "num_features", "vocab_size", "category_rows", "category_columns", "labels")}
+             if k not in ("kind", "num_features", "vocab_size", "category_rows", "category_columns", "labels", "converged")}
     return TextModel(model, vocab, int(meta["vocab_size"]), cats, int(meta["category_rows"]), cat_cols, extra)
