@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ticketsift.llm.arrow_text import hash_strings, split_words
 from ticketsift.llm.gap_code import decode_counts, decode_gaps, encode_counts, encode_gaps
 from ticketsift.llm.places import add_place
+from ticketsift.llm.shared_files import shuffles_freed
 from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
 
@@ -213,7 +214,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         F.xxhash64("file", F.floor(F.col("at") / BLOCK_ROWS)).alias("block"))
     ranges = max(1, -(-docs.count() // BLOCK_ROWS))
     sent = texts.select("text", "train", "block").mapInArrow(_send(ranges), SENT_DDL)
-    sent.groupBy("range").applyInPandas(_total(ranges), TOTALS_DDL).write.partitionBy("order").parquet(folder)
+    with shuffles_freed(docs.sparkSession):
+        sent.groupBy("range").applyInPandas(_total(ranges), TOTALS_DDL).write.partitionBy("order").parquet(folder)
     totals = docs.sparkSession.read.schema(TOTALS_DDL).parquet(folder)
     summary = {r["order"]: r.asDict() for r in totals.groupBy("order").agg(*[F.sum(c).alias(c) for c in SUMMARY]).collect()}
     nothing = dict.fromkeys(SUMMARY, 0)

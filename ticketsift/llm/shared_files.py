@@ -1,10 +1,30 @@
-"""Plain files in folders that all executors share."""
+"""Files in folders that all executors share, and files that needn't stay."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when it ends.
+
+    For tables that are written here and read back: what led to them would otherwise fill
+    the executors' disks beside the shuffles of the next step.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def open_folder(path: str) -> tuple[FileSystem, str]:
