@@ -222,16 +222,25 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     blocks = texts.unionByName(answers, allowMissingColumns=True).groupBy("block")
 
     def sum_followers(rows: pa.Table) -> pa.Table:
-        """Sums for contexts that other blocks have too. What no other block has needs no sending."""
+        """Sums for contexts that other blocks have too, and which of them this block wants to hear of.
+
+        Only a pair never seen in training needs its context's sums; and so do contexts whose
+        pairs here are all frequent, since discounting may have left them nothing.
+        """
         _, block, mine, shared = _open(rows)
         given, lower = _follower_sums(block, model, mine)
-        sent = np.intersect1d(np.flatnonzero(shared), block.pair_context)
+        size, totals = len(block.token_keys), block.pair_counts
+        present, answers, unseen, rare = (np.bincount(block.pair_context[flag], minlength=size) > 0 for flag in (
+            totals >= 0, mine, totals == 0, (totals > 0) & (totals <= DISCOUNTED)))
+        wanted = present & (unseen | ~rare)
+        sent = np.flatnonzero(shared & (wanted | answers))
         return pa.table({"block": np.full(len(sent), rows["block"][0].as_py()), "context": block.token_keys[sent],
-                         "given": given[sent], "lower": lower[sent]})
+                         "given": given[sent], "lower": lower[sent], "wanted": wanted[sent]})
 
-    parts = blocks.applyInArrow(sum_followers, "block long, context long, given double, lower double")
+    parts = blocks.applyInArrow(sum_followers, "block long, context long, given double, lower double, wanted boolean")
     everywhere = Window.partitionBy("context")
-    sums = parts.select("block", "context", F.sum("given").over(everywhere).alias("given"), F.sum("lower").over(everywhere).alias("lower"))
+    sums = (parts.select("block", "context", F.sum("given").over(everywhere).alias("given"),
+                         F.sum("lower").over(everywhere).alias("lower"), "wanted").where("wanted").drop("wanted"))
 
     def score(rows: pa.Table, sums: pa.Table) -> pa.Table:
         docs, block, mine, _ = _open(rows)
