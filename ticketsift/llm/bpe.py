@@ -76,8 +76,10 @@ class FragmentCodec:
         bounds = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
         raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
         begin, end = int(bounds[0]), int(bounds[-1])
-        cuts = np.flatnonzero(self.cut[raw[begin:end - 1], raw[begin + 1:end]]) + begin + 1 if end > begin else []
-        starts = np.unique(np.concatenate([bounds[:-1][bounds[1:] > bounds[:-1]], cuts])).astype(np.int32)
+        opens = np.zeros(end - begin, bool)
+        opens[1:] = self.cut[raw[begin:max(begin, end - 1)], raw[begin + 1:end]]
+        opens[bounds[:-1][bounds[1:] > bounds[:-1]] - begin] = True
+        starts = (np.flatnonzero(opens) + begin).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, np.int32(end))), data)
         return pieces, np.searchsorted(starts, bounds)
 
@@ -89,7 +91,8 @@ class FragmentCodec:
         fresh = coded.dictionary.filter(pc.is_null(place))
         ids, lengths = [self.known_ids], [np.diff(self.known_ends)]
         for at in range(0, len(fresh), 16384):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh.slice(at, 16384).to_pylist(), add_special_tokens=False)]
+            part = fresh.slice(at, 16384).to_numpy(zero_copy_only=False).tolist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
             ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         all_ids, ends = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int64)
