@@ -14,7 +14,8 @@ from ticketsift.llm import bpe, packing, token_files
 
 # Made-up fragments that are hard to cut: white space of all kinds, marks, special tokens, accents in two forms.
 BITS = ["<|endoftext|>", " ", "  ", "\n", "\n\n", "\t", "\x0b", "\x1c", "\x85", " ", "　", "é", "é", "'s", "'S", "'ll", "don't",
-        "qx", "jqz", "ABC", "1", "42", "½", "漢字", "😀", "ß", "İ", "!!", "...", "a", "the", "\r\n", "\x00", "QX", "ﬁ"]
+        "qx", "jqz", "ABC", "1", "42", "½", "漢字", "😀", "ß", "İ", "!!", "...", "a", "the", "\r\n", "\x00", "QX", "ﬁ",
+        "'", "'re", ",", "=\u0338", "\u0301", "_", "|", "<", "t|", "n't", "^", "`"]
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 

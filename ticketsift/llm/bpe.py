@@ -24,6 +24,7 @@ from ticketsift.sources.tables import read_table
 
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+MARKS = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
 KNOWN_FRAGMENTS = 1_000_000  # remembered between batches; others are encoded again
 
 
@@ -62,9 +63,10 @@ class FragmentCodec:
         within[self.ends[:-1][np.diff(self.ends) > 0]] = False
         at = np.flatnonzero(within)
         inside[self.raw[at - 1], self.raw[at]] = True
-        # Cuts where the tokenizer's own word pattern can't look across: before white space, and
-        # between letters if neither word ends nor normalisation depend on what follows.
-        free = ~SPACES[:, None] & SPACES[None]
+        # Cuts where the tokenizer's own word pattern can't look across: before white space, between a
+        # letter and a punctuation mark, and between letters if neither word ends nor normalisation
+        # depend on what follows.
+        free = (~SPACES[:, None] & SPACES[None]) | (LETTERS[:, None] & MARKS[None])
         if not suffix and not parts["normalizer"]:
             free |= LETTERS[:, None] & LETTERS[None]
         self.cut = free & ~inside
