@@ -41,3 +41,16 @@ def test_split_summary_shares(spark, sf001):
     total = sides["train"]["n"] + sides["test"]["n"]
     assert sides["test"]["n"] == -(-total // 5)
     assert abs(sides["train"]["pct"] + sides["test"]["pct"] - 100.0) < 1e-9
+
+
+def test_fingerprint_notices_changes_that_could_cancel_out(spark):
+    def fingerprint(rows):
+        return tuple(split.split_fingerprint(spark.createDataFrame(rows, "id long, label string, side string"), "id", "label").first())
+
+    rows = [(1, "a", "train"), (2, "b", "test"), (3, None, "train")]
+    same = fingerprint(rows)
+    assert fingerprint(rows[::-1]) == same
+    swapped_labels = [(1, "b", "train"), (2, "a", "test"), (3, None, "train")]
+    swapped_sides = [(1, "a", "test"), (2, "b", "train"), (3, None, "train")]
+    for changed in (swapped_labels, swapped_sides, rows[:2], [*rows, rows[0]], [(1, "a ", "train"), *rows[1:]]):
+        assert fingerprint(changed) != same

@@ -485,6 +485,20 @@ def train_queue_model(spark: SparkSession, root: str) -> DataFrame:
     return run_queue_training(spark, root).coefficients
 
 
+def split_fingerprint(spark: SparkSession, root: str) -> DataFrame:
+    """Rows on each side of the queue split, and the fingerprint that training stores with the queue model.
+
+    Evaluation compares the two, so it notices tickets that changed after training.
+    """
+    stored_model(spark, root, "queue")
+    cfg = load_config(spark, root, 2)
+    table, _ = queue_table(spark, root)
+    sided = split.stratified_split(table, KEY, "label", cfg["test_fraction"], cfg["seed"])
+    sizes = sided.agg(F.count_if(F.col("side") == "train").alias("train_rows"), F.count_if(F.col("side") == "test").alias("test_rows"))
+    return sizes.crossJoin(split.split_fingerprint(sided, KEY, "label")).select(
+        "train_rows", "test_rows", F.concat_ws(":", "rows", "hash_sum").alias("fingerprint"))
+
+
 def r4(name: str):
     return F.bround(F.col(name), 4)
 
