@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,7 +26,8 @@ from ticketsift.sources.tables import read_table
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 MARKS = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
-KNOWN_FRAGMENTS = 1_000_000  # remembered between batches; others are encoded again
+SLICE_BYTES = 4 << 20  # of text encoded at once
+KNOWN_BYTES = 8 << 20  # of fragments and ids remembered between slices; others are encoded again
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -100,7 +102,7 @@ class FragmentCodec:
         all_ids, ends = np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(lengths))]).astype(np.int64)
         place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).astype(np.int64)
         place[place < 0] = len(self.known) + np.arange(len(fresh))
-        if len(self.known) + len(fresh) <= KNOWN_FRAGMENTS:
+        if self.known.nbytes + fresh.nbytes + all_ids.nbytes + ends.nbytes <= KNOWN_BYTES:
             self.known, self.known_ids, self.known_ends = pa.concat_arrays([self.known, fresh]), all_ids, ends
         values, ends = ragged_take(all_ids, ends, place[coded.indices.to_numpy(zero_copy_only=False)])
         return values, ends[bounds]
@@ -115,6 +117,13 @@ class FragmentCodec:
         return pa.array([whole[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
 
+def encoded_slices(texts: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and offsets of the texts (see ``FragmentCodec.encode``), some at a time. Work memory goes back after each."""
+    for part in slice_texts(texts, SLICE_BYTES):
+        yield codec(definition).encode(part)
+        pa.default_memory_pool().release_unused()
+
+
 @functools.lru_cache(maxsize=2)
 def codec(definition: str) -> FragmentCodec:
     return FragmentCodec(definition)
@@ -141,7 +150,7 @@ def encode_text(text: Column, definition: str, end_id: int | None = None) -> Col
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        done = [as_binary(*codec(definition).encode(part)) for part in slice_texts(texts)]
+        done = [as_binary(*part) for part in encoded_slices(texts, definition)]
         ids = pa.concat_arrays([pa.array([], pa.binary()), *done])
         return pc.binary_join_element_wise(ids, pa.scalar(tail, pa.binary()), pa.scalar(b"", pa.binary())) if tail else ids
 

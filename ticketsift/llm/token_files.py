@@ -15,6 +15,7 @@ from the end and unpacks only the frames that hold the documents asked for.
 
 from __future__ import annotations
 
+import itertools
 import os
 import struct
 import uuid
@@ -22,13 +23,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketsift.llm.bpe import encode_text, load_tokenizer
+from ticketsift.llm.bpe import encoded_slices, load_tokenizer
 from ticketsift.llm.shared_files import open_folder
 from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
@@ -37,11 +39,11 @@ FRAME_IDS = 1 << 16
 INDEX_MAGIC, SEEK_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 INDEX = np.dtype([("id", "<i8"), ("named", "<i4"), ("count", "<u4")])
 SEEK = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-MANIFEST = "part int, file string, docs long, tokens long, first_id long, last_id long"
+MANIFEST = "part long, file string, docs long, tokens long, first_id long, last_id long"
 
 
-def _write_file(folder: str, rows: Iterator[pd.DataFrame], frame_ids: int) -> tuple | None:
-    """Write one file; a frame leaves memory as soon as it is full. Returns its manifest row."""
+def _write_file(folder: str, documents: Iterator[tuple[int | None, bytes]], frame_ids: int) -> tuple | None:
+    """Write one file from ids of documents and their tokens; a full frame leaves memory at once. Returns its manifest row."""
     files, path = open_folder(folder)
     part, index, seek, held = TaskContext.get().partitionId(), [], [], bytearray()
     name, pack, out = f"tokens-{part:05d}-{uuid.uuid4().hex}.zst", zstandard.ZstdCompressor(level=3), None
@@ -52,13 +54,12 @@ def _write_file(folder: str, rows: Iterator[pd.DataFrame], frame_ids: int) -> tu
         seek.append((len(frame), size, xxhash.xxh64_intdigest(held[:size]) & 0xFFFFFFFF))
         del held[:size]
 
-    for batch in rows:
-        for id_, ids in zip(batch["id"], batch["ids"], strict=True):
-            out = out or files.open_output_stream(f"{path}/{name}", compression=None)
-            index.append((0 if pd.isna(id_) else int(id_), not pd.isna(id_), len(ids) // 4))
-            held += ids
-            while len(held) >= 4 * frame_ids:
-                flush(4 * frame_ids)
+    for id_, tokens in documents:
+        out = out or files.open_output_stream(f"{path}/{name}", compression=None)
+        index.append((id_ or 0, id_ is not None, len(tokens) // 4))
+        held += tokens
+        while len(held) >= 4 * frame_ids:
+            flush(4 * frame_ids)
     if out is None:
         return None
     if held:
@@ -87,12 +88,21 @@ def write_tokens(docs: DataFrame, folder: str, definition: str, end_id: int | No
     plain = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     ordered = plain.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first(), "text")
 
-    def write(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done = _write_file(folder, rows, frame_ids)
-        yield pd.DataFrame([done] if done else [], columns=["part", "file", "docs", "tokens", "first_id", "last_id"]).astype(
-            {"first_id": "Int64", "last_id": "Int64"})
+    tail = b"" if end_id is None else struct.pack("<I", end_id)
 
-    written = ordered.select("id", encode_text(F.col("text"), definition, end_id).alias("ids")).mapInPandas(write, MANIFEST)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        for batch in batches:
+            names = iter(batch["id"].to_pylist())
+            for tokens, offsets in encoded_slices(batch["text"], definition):
+                for start, stop in itertools.pairwise(offsets.tolist()):
+                    yield next(names), tokens[start:stop].astype("<u4").tobytes() + tail
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = _write_file(folder, encode(batches), frame_ids)
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array([v], pa.string() if isinstance(v, str) else pa.int64()) for v in done], ["part", "file", "docs", "tokens", "first_id", "last_id"])
+
+    written = ordered.select("id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(write, MANIFEST)
     start, rows = 0, []
     for r in sorted(written.collect()):
         rows.append((*r, start))

@@ -29,7 +29,7 @@ from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
 
 FILE_BYTES = 1 << 30  # a task begins a new file after this
-SHARE_BYTES = 32 << 20  # one task reads the wanted records of such a stretch of a file
+SHARE_BYTES = 32 << 20  # the wanted records of such a stretch of a file are read by one task
 READ_BYTES, GAP_BYTES = 8 << 20, 64 << 10  # longest read, and longest gap that it covers
 SAME_CONTENT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = pa.schema([("page", pa.int64()), ("url", pa.string()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("digest", pa.string())])
@@ -207,7 +207,9 @@ def read_archives(spark: SparkSession, folder: str, wanted: Column | None = None
     index = spark.read.schema(INDEX_DDL).parquet(f"{folder.rstrip('/')}/index")
     index = index if wanted is None else index.where(wanted)
     share = F.floor(F.col("offset") / SHARE_BYTES)
-    ordered = index.repartition("file", share).sortWithinPartitions("file", "offset")
+    # The index is small beside the records, so its size would give too few tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, (index.agg(F.sum("length")).first()[0] or 0) // (2 * SHARE_BYTES))
+    ordered = index.repartition(tasks, "file", share).sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(_reader(folder, payloads), (
         "page long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long" + (", payload binary" if payloads else "")))
 
