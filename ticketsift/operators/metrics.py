@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketsift.functions.text import ustrip
@@ -31,6 +31,11 @@ def _zero_div(num, den):
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
+def true_label() -> Column:
+    """The label of a ticket for a prediction's ``task``: type without surrounding white space, or queue as stored."""
+    return F.when(F.col("task") == "type", ustrip(F.col("type"))).when(F.col("task") == "queue", F.col("queue"))
+
+
 def stored_prediction_pairs(tickets: DataFrame, predictions: DataFrame, key: str = "ticket_id",
                             extra: Sequence[str] = ()) -> DataFrame:
     """(task, model, ticket_id, actual, predicted, *extra) for stored predictions.
@@ -41,9 +46,7 @@ def stored_prediction_pairs(tickets: DataFrame, predictions: DataFrame, key: str
     """
     truth = tickets.select(key, "type", "queue", *extra)
     joined = predictions.select("task", "model", key, "predicted").join(truth, key)
-    actual = (F.when(F.col("task") == "type", ustrip(F.col("type")))
-              .when(F.col("task") == "queue", F.col("queue")))
-    return (joined.select("task", "model", key, actual.alias("actual"), "predicted", *extra)
+    return (joined.select("task", "model", key, true_label().alias("actual"), "predicted", *extra)
             .where(F.col("actual").isNotNull())
             .dropDuplicates(["task", "model", key, "predicted"]))
 

@@ -6,12 +6,17 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketsift.session import work_path
 from ticketsift.sources import exports
 from ticketsift.sources.tables import read_table
 
 
+def _table_folder(spark: SparkSession, root: str, name: str) -> str:
+    return work_path(spark, "tables", hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12], name)
+
+
 def validate_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     """Per file: data records, short records, missing header columns, null-token fields, CR LF ends."""
     return exports.export_health(read_table(spark, root, "ticket_exports"))
@@ -26,9 +31,27 @@ def ingest_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
     """
     files = read_table(spark, root, "ticket_exports")
     parsed = exports.parse_exports(files)
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    out = work_path(spark, "tables", tag, "ingested_tickets")
+    out = _table_folder(spark, root, "ingested_tickets")
     parsed.write.mode("overwrite").parquet(out)
     health = exports.export_health(files).select("export_id", "file_name", "records", "short_records")
-    health.write.mode("overwrite").parquet(work_path(spark, "tables", tag, "ingest_report"))
+    health.write.mode("overwrite").parquet(_table_folder(spark, root, "ingest_report"))
     return spark.read.parquet(out)
+
+
+def merge_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all exports into the ticket table and return the result.
+
+    Writes the table ``merged_tickets`` and, with file, row number and every reason, ``rejected_records``. Both are replaced when the
+    job runs again.
+    """
+    records = exports.checked_records(read_table(spark, root, "ticket_exports"))
+    out = _table_folder(spark, root, "merged_tickets")
+    exports.merge_records(read_table(spark, root, "tickets"), records).write.mode("overwrite").parquet(out)
+    (records.where(F.size("reasons") > 0).select("export_id", "file_name", "row_number", "reasons")
+     .write.mode("overwrite").parquet(_table_folder(spark, root, "rejected_records")))
+    return spark.read.parquet(out)
+
+
+def rejected_records(spark: SparkSession, root: str) -> DataFrame:
+    """What the last merge set aside: (export_id, file_name, row_number, reasons)."""
+    return spark.read.parquet(_table_folder(spark, root, "rejected_records"))

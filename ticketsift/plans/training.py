@@ -577,8 +577,12 @@ def evaluation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_ticket_queues(spark: SparkSession, root: str) -> DataFrame:
     tm = stored_model(spark, root, "queue")
-    arr = read_table(spark, root, "ticket_arrivals").dropDuplicates(["arrival_id"])
-    df = arr.select("arrival_id", KEY, F.coalesce("body", F.lit("")).alias("body"),
+    return label_queues(read_table(spark, root, "ticket_arrivals").dropDuplicates(["arrival_id"]), tm)
+
+
+def label_queues(arrivals: DataFrame, tm: TextModel) -> DataFrame:
+    """(arrival_id, ticket_id, predicted_queue, confidence) for every row of ``arrivals``."""
+    df = arrivals.select("arrival_id", KEY, F.coalesce("body", F.lit("")).alias("body"),
                     *[clean.fill_categories_expr(c).alias(c) for c in QUEUE_CATEGORIES])
     return label_arrivals(df, tm, "predicted_queue", text="body", categories=QUEUE_CATEGORIES)
 

@@ -55,18 +55,18 @@ def is_missing(value: Column) -> Column:
     return (value == "") | value.isin(list(NULL_TOKENS))
 
 
-def parsed_records(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
-    """(export_id, file_name, crlf, header, row_number, fields, field_count, header_count) per data record."""
+def parsed_records(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(export_id, file_name, *keep, crlf, header, row_number, fields) per data record."""
     files = exports.select(
-        "export_id", "file_name", F.col("csv_text").rlike(r"^[^\n]*\r\n").alias("crlf"),
+        "export_id", "file_name", *keep, F.col("csv_text").rlike(r"^[^\n]*\r\n").alias("crlf"),
         records_expr(F.col("csv_text")).alias("records"))
     with_header = files.select(
-        "export_id", "file_name", "crlf",
+        "export_id", "file_name", *keep, "crlf",
         F.transform(fields_expr(F.try_element_at("records", F.lit(1))), unquote_expr).alias("header"),
         F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("data"))
-    rec = with_header.select("export_id", "file_name", "crlf", "header", F.posexplode("data").alias("pos", "record"))
+    rec = with_header.select("export_id", "file_name", *keep, "crlf", "header", F.posexplode("data").alias("pos", "record"))
     return rec.select(
-        "export_id", "file_name", "crlf", "header", (F.col("pos") + 1).cast("int").alias("row_number"),
+        "export_id", "file_name", *keep, "crlf", "header", (F.col("pos") + 1).cast("int").alias("row_number"),
         F.transform(fields_expr(F.col("record")), unquote_expr).alias("fields"))
 
 
@@ -78,15 +78,45 @@ def _column_value(name: str) -> Column:
 
 def parse_exports(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """Typed ticket rows of every export: (export_id, row_number, ticket_id bigint, other columns)."""
-    rec = parsed_records(exports, columns)
+    rec = parsed_records(exports)
     cols = [(_column_value(c).try_cast("bigint") if c == "ticket_id" else _column_value(c)).alias(c)
             for c in columns]
     return rec.select("export_id", "row_number", *cols)
 
 
+def checked_records(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
+    """Every record with its place (export_id, file_name, exported_at, row_number), its values and all ``reasons`` to reject it."""
+    value = {c: _column_value(c) for c in columns}
+    number = value["ticket_id"]
+    faults = {
+        "fewer fields than the header": F.size("fields") < F.size("header"),
+        "no body": value["body"].isNull(),
+        "no queue": value["queue"].isNull(),
+        "ticket_id is not a 64-bit integer": ~F.coalesce(number.rlike(r"\A-?[0-9]+\z") & number.try_cast("bigint").isNotNull(), F.lit(False))}
+    reasons = F.filter(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]), lambda r: r.isNotNull())
+    return parsed_records(exports, ["exported_at"]).select(
+        "export_id", "file_name", "exported_at", "row_number",
+        *[(v.try_cast("bigint") if c == "ticket_id" else v).alias(c) for c, v in value.items()], reasons.alias("reasons"))
+
+
+def merge_records(tickets: DataFrame, records: DataFrame) -> DataFrame:
+    """Tickets with the accepted ``records`` put in: (ticket columns, export_id), one row per ticket_id.
+
+    The latest accepted record of a ticket replaces its row as a whole; ``export_id`` is null for rows kept from ``tickets``.
+    Latest by exported_at, then export_id, then row_number, so merging the same records again changes nothing.
+    """
+    columns = tickets.columns
+    row = F.struct(*[F.col(c) for c in columns if c != "ticket_id"], "export_id")
+    known = tickets.withColumns({"exported_at": F.lit(None).cast("timestamp"), "export_id": F.lit(None).cast("long"), "row_number": F.lit(None).cast("int")})
+    new = records.where(F.size("reasons") == 0).select(*columns, "exported_at", "export_id", "row_number")
+    latest = known.unionByName(new).groupBy("ticket_id").agg(
+        F.max(F.struct("exported_at", "export_id", "row_number", row.alias("row"))).alias("latest"))
+    return latest.select("ticket_id", "latest.row.*").select(*columns, "export_id")
+
+
 def export_health(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """Per export: records, short records, columns missing from the header, null-token fields, CR LF."""
-    rec = parsed_records(exports, columns)
+    rec = parsed_records(exports)
     present_nulls = sum(
         (F.when((F.array_position("header", F.lit(c)) > 0)
                 & (F.array_position("header", F.lit(c)) <= F.size("fields"))
