@@ -12,10 +12,24 @@ from pyspark.sql import functions as F
 from ticketsift.llm import language_model, secret_scan, toxicity, vector_search
 
 
-def test_language_model_against_direct_sums(spark, monkeypatch):
+def good_turing(counts):
+    """Factors for counts 1 to 6, with the largest cut-off up to 5 that leaves all factors between 0 and 1."""
+    of = collections.Counter(counts.values())
+    for cut in (5, 4, 3, 2):
+        if all(of[r] for r in range(1, cut + 1)):
+            above = (cut + 1) * of[cut + 1] / of[1]
+            factors = [((r + 1) * of[r + 1] / of[r] / r - above) / (1 - above) for r in range(1, cut + 1)] if above < 1 else [0]
+            if all(0 < f < 1 for f in factors):
+                return [0, *factors] + [1] * (6 - cut)
+    raise AssertionError("no cut-off fits these texts")
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 5])
+def test_language_model_against_direct_sums(spark, monkeypatch, batch_rows):
     monkeypatch.setattr(language_model, "BLOCK_ROWS", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)  # 5 cuts blocks apart
     rng = np.random.default_rng(1)
-    texts = [" ".join(f"W{min(int(x), 60)}" for x in rng.zipf(1.5, rng.integers(0, 40))) for _ in range(60)] + [None, "", "never seen before"]
+    texts = [" ".join(f"W{min(int(x), 5000)}" for x in rng.zipf(1.5, rng.integers(0, 60))) for _ in range(120)] + [None, "", "never seen before"]
     train = {i: i % 5 != 1 for i in range(len(texts))} | {len(texts) - 1: False}
     docs = spark.createDataFrame([(i, t, train[i], "x") for i, t in enumerate(texts)], "doc_id long, text string, learn boolean, row string")
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.col("learn")).collect()}
@@ -28,7 +42,8 @@ def test_language_model_against_direct_sums(spark, monkeypatch):
                 pairs[h, w] += 1
                 before[h] += 1
     total = sum(single.values())
-    share = [language_model.discounts([sum(v == r for v in c.values()) for r in range(1, 7)]) for c in (single, pairs)]
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    share = [good_turing(c) for c in (single, pairs)]
     alone = {w: share[0][min(c, 6)] * c / total for w, c in single.items()}
     unseen = 1 - sum(alone.values())
 
@@ -110,6 +125,20 @@ def test_nearest_vectors(spark):
     assert vector_search.search(vectors.limit(0), F.lit(True)).collect() == []
 
 
+def test_few_and_outlying_vectors_find_all_neighbours(spark):
+    rng = np.random.default_rng(6)
+    for data in (rng.normal(size=(8, 64)), np.concatenate([rng.normal(size=(1500, 64)), 5 * rng.normal(size=(20, 64))])):
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+        asks = F.col("vec_id") >= (0 if len(data) == 8 else 1500)
+        got = collections.defaultdict(list)
+        for r in vector_search.search(vectors, asks).collect():
+            got[r.query_id].append((r.rank, r.vec_id))
+        assert len(got) == (8 if len(data) == 8 else 20)
+        for q, found in got.items():
+            order = np.argsort(((data - data[q]) ** 2).sum(axis=1))
+            assert [i for _, i in sorted(found)] == [i for i in order if i != q][:10]
+
+
 def test_pipeline_stages(spark, data_root):
     import corpus_pipeline
 

@@ -89,18 +89,29 @@ SENT_DDL = "range long, block long, count long, width long, unary binary, low bi
 START_KEY = BEGIN >> (64 - KEY_BITS)
 
 
+def _whole_blocks(sent: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each block with its keys, in order, and their counts."""
+    for number, parts in sent.groupby("block"):
+        keys = [decode_gaps(*r) for r in parts[["count", "width", "unary", "low"]].itertuples(index=False)]
+        counts = [decode_counts(c) for c in parts["counts"]]
+        if len(keys) > 1:
+            together, where = np.unique(np.concatenate(keys), return_inverse=True)
+            keys, counts = [together], [np.bincount(where, np.concatenate(counts), len(together)).astype(np.int64)]
+        yield number, keys[0], counts[0]
+
+
 def _total(ranges: int):
-    """Totals of one range of keys. A block hears of a pair only if the total differs from its own count,
+    """Totals of one range of keys, with the parts of a block that came in several batches put together. A block hears of a pair only if the total differs from its own count,
     and of a token only if other blocks have it too.
 
     ``mine`` marks, of the blocks that hear of a key, the one that answers for it later; if
     a block's own count is the total, that block does, and no other is marked.
     """
     def total(sent: pd.DataFrame) -> pd.DataFrame:
-        lists = [decode_gaps(*r) for r in sent[["count", "width", "unary", "low"]].itertuples(index=False)]
+        numbers, lists, own = zip(*_whole_blocks(sent), strict=True)
         sizes = np.cumsum([0, *map(len, lists)])
         keys, where = np.unique(np.concatenate(lists), return_inverse=True)
-        own = np.concatenate([decode_counts(c) for c in sent["counts"]])
+        own = np.concatenate(own)
         totals = np.bincount(where, own, len(keys)).astype(np.int64)
         holder = np.full(len(keys), len(where))
         np.minimum.at(holder, where, np.where(own == totals[where], -1 - np.arange(len(where)), np.arange(len(where))))
@@ -109,7 +120,7 @@ def _total(ranges: int):
         told_of = (spread & (totals > 0))[where] if sent["range"].iloc[0] < ranges else totals[where] != own
         rows, real = [], totals[keys != START_KEY] if sent["range"].iloc[0] < ranges else totals
         counted = [int((real == r).sum()) for r in range(1, DISCOUNTED + 2)] + [int((real > 0).sum()), int(real.sum())]
-        for k, (block, a, b) in enumerate(zip(sent["block"], sizes[:-1], sizes[1:], strict=True)):
+        for k, (block, a, b) in enumerate(zip(numbers, sizes[:-1], sizes[1:], strict=True)):
             told = np.flatnonzero(told_of[a:b])
             found = where[a:b][told]
             rows.append((sent["range"].iloc[0] // ranges, block, len(told), *encode_gaps(keys[found]), encode_counts(totals[found]),
@@ -123,21 +134,21 @@ TOTALS_DDL = ("order long, block long, count long, width long, unary binary, low
 
 
 def discounts(of_count: list[int]) -> np.ndarray:
-    """The factor for each count from 0 to ``DISCOUNTED`` + 1 (there and above: 1).
+    """The factor for each count from 0 to ``DISCOUNTED`` + 1.
 
-    ``of_count[r - 1]`` tells how many distinct items occur r times. Good-Turing estimates can fail on
-    corpora with many copies, where they leave (0, 1); then each count loses the same constant.
+    ``of_count[r - 1]`` tells how many distinct items occur r times. Counts up to a cut-off get Good-Turing estimates,
+    larger ones are trusted: their factor is 1. The cut-off is the largest, up to ``DISCOUNTED``, whose factors all lie
+    in (0, 1). Only if there is none, as in a corpus without rare items, does each count lose the same constant.
     """
     n = [0, *of_count]
-    counts = np.arange(1, DISCOUNTED + 1)
-    if all(n[1:]):
-        rest = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        if rest < 1:
-            factor = np.array([((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) for r in counts])
-            if ((factor > 0) & (factor < 1)).all():
-                return np.concatenate([[0.0], factor, [1.0]])
+    for cut in range(DISCOUNTED, 1, -1):
+        rest = (cut + 1) * n[cut + 1] / max(n[1], 1)
+        if all(n[1:cut + 1]) and rest < 1:
+            factors = [((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest) for r in range(1, cut + 1)]
+            if 0 < min(factors) and max(factors) < 1:
+                return np.array([0.0, *factors, *[1.0] * (DISCOUNTED + 1 - cut)])
     constant = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
-    return np.concatenate([[0.0], 1 - constant / counts, [1.0]])
+    return np.concatenate([[0.0], 1 - constant / np.arange(1, DISCOUNTED + 1), [1.0]])
 
 
 class Model:
@@ -179,13 +190,24 @@ def _learn(block: TextBlock, answers: list[dict]) -> tuple[np.ndarray, np.ndarra
     return mine & (block.pair_counts > 0), shared
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block as one compressed value, since texts are most of what is exchanged."""
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        numbers, packed = np.unique(blocks), []
+        for number in numbers:
+            rows, out = batch.filter(pa.array(blocks == number)).select(["id", "text", "train"]), pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(rows)
+            packed.append(out.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(packed, pa.binary())], ["block", "docs"])
+
+
 def _open(rows: pa.Table) -> tuple[pa.Table, TextBlock, np.ndarray, np.ndarray]:
     """A block's documents and what ``_learn`` makes of them, from its rows of both kinds."""
-    is_answer = pc.is_valid(rows["totals"])
-    docs = rows.filter(pc.invert(is_answer))
-    texts = docs["text"].combine_chunks()
-    block = TextBlock(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts, docs["train"].to_numpy())
-    return docs, block, *_learn(block, rows.filter(is_answer)["totals"].to_pylist())
+    docs = pa.concat_tables([pa.ipc.open_stream(part.as_buffer()).read_all() for part in rows["docs"].drop_null()]).combine_chunks()
+    block = TextBlock(pa.concat_arrays(docs["text"].chunks), docs["train"].to_numpy())
+    return docs, block, *_learn(block, rows["totals"].drop_null().to_pylist())
 
 
 def _follower_sums(block: TextBlock, model: Model, mine: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +241,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     nothing = dict.fromkeys(SUMMARY, 0)
     model = Model(summary.get(0, nothing), summary.get(1, nothing))
     answers = totals.where("count > 0").select("block", F.struct("order", "count", "width", "unary", "low", "counts", "mine").alias("totals"))
-    blocks = texts.unionByName(answers, allowMissingColumns=True).groupBy("block")
+    packed = texts.mapInArrow(_pack, "block long, docs binary")
+    blocks = packed.unionByName(answers, allowMissingColumns=True).groupBy("block")
 
     def sum_followers(rows: pa.Table) -> pa.Table:
         """Sums for contexts that other blocks have too, and which of them this block wants to hear of.
@@ -231,7 +254,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         given, lower = _follower_sums(block, model, mine)
         size, totals = len(block.token_keys), block.pair_counts
         present, answers, unseen, rare = (np.bincount(block.pair_context[flag], minlength=size) > 0 for flag in (
-            totals >= 0, mine, totals == 0, (totals > 0) & (totals <= DISCOUNTED)))
+            totals >= 0, mine, totals == 0, (totals > 0) & (model.discounted(totals) < totals)))
         wanted = present & (unseen | ~rare)
         sent = np.flatnonzero(shared & (wanted | answers))
         return pa.table({"block": np.full(len(sent), rows["block"][0].as_py()), "context": block.token_keys[sent],

@@ -21,6 +21,7 @@ from ticketsift.sources.tables import read_table
 
 TABLES, DIRECTIONS, PROBES = 4, 8, 500
 SHARD_ROWS = 16_384
+QUERY_BLOCK = 4_096  # queries compared with all rows of a shard in one task
 SAMPLE_ROWS = 1024  # only for the width of the cells
 
 
@@ -97,7 +98,8 @@ def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, id_col: s
     ``score`` is the Euclidean distance in double precision; ties go to the smaller id.
     All rows are indexed. Rows without an id, and vectors that are null, all zero or hold null or non-finite
     components, take no part; neither do those whose length isn't the commonest one. An id on several rows counts as one item.
-    More probes find more of the true neighbours and compare more candidates.
+    More probes find more of the true neighbours and compare more candidates. Queries whose buckets hold fewer
+    neighbours than there are to find are compared with all rows.
     """
     shared_dir(vectors.sparkSession)
     clean = (vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("vector"),
@@ -144,11 +146,39 @@ def search(vectors: DataFrame, is_query: Column, neighbours: int = 10, id_col: s
     visits = visits.join(asked.select("id", "vector"), "id").select("shard", F.col("id").alias("query_id"), "vector", "keys")
     found = dealt.groupBy("shard").cogroup(visits.groupBy("shard")).applyInPandas(
         lambda left, right: _nearest(left, right, neighbours), "query_id long, vec_id long, score double")
+    best = _ranked(found, neighbours).checkpoint()
+    # Queries far from all rows, or in a small table, may find too few in the buckets they visit.
+    enough = min(neighbours, clean.select("id").distinct().count() - 1)
+    full = best.groupBy("query_id").agg(F.count("*").alias("found")).where(F.col("found") >= enough)
+    short = asked.select("id", "vector").join(full, F.col("id") == F.col("query_id"), "left_anti").checkpoint()
+    left = short.count()
+    if not left or not enough:
+        return best
+    complete = _ranked(_search_all(indexed, short, left, shards, neighbours), neighbours)
+    return best.join(short.select(F.col("id").alias("query_id")).distinct(), "query_id", "left_anti").unionByName(complete)
+
+
+def _ranked(found: DataFrame, neighbours: int) -> DataFrame:
     merged = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return merged.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
+def _search_all(rows: DataFrame, asked: DataFrame, queries: int, shards: int, neighbours: int) -> DataFrame:
+    """Compare queries with all rows, in blocks of both."""
+    blocks = -(-queries // QUERY_BLOCK)
+
+    def everywhere(name: str, number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias(name)
+
+    def nearest(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        return _nearest(rows.assign(key=0), asked.assign(keys=[[0]] * len(asked)), neighbours)
+
+    left = rows.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), everywhere("block", blocks))
+    right = asked.select(F.col("id").alias("query_id"), "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), everywhere("shard", shards))
+    return left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInPandas(nearest, "query_id long, vec_id long, score double")
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
     vectors = read_table(spark, root, "embeddings")
