@@ -104,6 +104,25 @@ def test_secrets_are_masked_and_the_rest_is_kept(spark, keys):
     assert secret_scan.mask_secrets(docs.limit(0)).collect() == []
 
 
+def test_kinds_of_credentials(spark, keys):
+    # Made-up credentials of each kind, among the findings that the filter learns from.
+    secrets = {'db = "postgres://app:{}@db.internal/x"': "s3cr3tPa55", 'password = "{}"': "Tr0ub4dor&3xyz!", "https://{}@github.com/a/b": "ghp_" + keys[0][:36],
+               "GET /v1?access_token={}&page=2": keys[1], "Authorization: Bearer {}": f"eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIx{keys[2][:20]}.{keys[3]}_-x"}
+    harmless = ["see https://example.org/articles/2024/some-long-title-of-a-page-1", "commit {}", "order 1234567890123456789"]
+    texts = [t.format(s) for t, s in secrets.items()] + [t.format(keys[i]) for i in range(4, 60) for t in (harmless[1], 'api_key: "{}"')] + harmless[::2] * 5
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    masked = [r.text for r in secret_scan.mask_secrets(docs).collect()]
+    for template in secrets:
+        assert template.format("[SECRET]") in masked
+    assert sum("[SECRET]" in t for t in masked) == len(secrets) + 56
+
+
+def test_repeated_rows_keep_their_own_findings(spark, keys, tmp_path):
+    spark.createDataFrame([(keys[:60],)], "keys array<string>").write.parquet(str(tmp_path / "rows"))
+    docs = spark.read.parquet(str(tmp_path / "rows")).select(F.explode("keys").alias("key")).select(F.format_string('token = "%s"', "key").alias("text"))
+    assert [r.text for r in secret_scan.mask_secrets(docs).collect()] == ['token = "[SECRET]"'] * 60
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(2)
     data = np.concatenate([rng.normal(size=(900, 16)), np.repeat(rng.normal(size=(1, 16)), 300, axis=0)])

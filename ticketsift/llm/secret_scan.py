@@ -1,6 +1,7 @@
 """Leaked credentials: a wide pattern finds candidates, a random forest removes false alarms.
 
-Everything runs as Spark SQL expressions and MLlib transformers. A candidate is a long run of letters,
+Everything runs as Spark SQL expressions and MLlib transformers. Candidates are keys of known issuers, web
+tokens, passwords in addresses, quoted values assigned to a credential's name, and any long run of letters,
 digits and ``+ / _ -`` with a digit in it. The forest sees its length, how its
 characters alternate, how much of it is made of dictionary words, whether it is part of a path
 and which words stand beside it. It learns from labelled findings: a table that the caller
@@ -20,29 +21,40 @@ from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
 
 FINDING_ROWS = 20_000  # labelled findings that the forest learns from, chosen by hash
+DICTIONARY_WORDS = 400
 MASK = "[SECRET]"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 BEFORE, AFTER = 64, 32  # characters of context
 
 # Beginnings of keys that well-known services issue.
-ISSUED = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abeoprs]-|sk[-_]|pk_live_|rk_live_|npm_|dop_v1_|eyJ)"
+ISSUER = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abeoprs]-|sk[-_]|pk_live_|rk_live_|npm_|dop_v1_)"
+WEB_TOKEN = r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++)?+"
+ISSUED = f"^(?:{ISSUER}|eyJ)"
 # Names that credentials are assigned to, and names of harmless long values.
-CREDENTIAL_NAMES = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|signature)"
-HARMLESS_NAMES = r"(?i)(commit|revision|checksum|digest|sha-?\d*|md5|uuid|guid|isbn|etag|version|build|order|invoice|phone|tracking)"
+CREDENTIAL_NAMES = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth|bearer|signature)"
+HARMLESS_NAMES = r"(?i:commit|revision|checksum|digest|sha-?\d*|md5|uuid|guid|isbn|etag|version|build|order|invoice|phone|tracking)"
 ASSIGNED = r"[:=]\s*[\"']?$"
 IN_PATH = r"(://\S*|[/\\.?&#])$"
-# Common parts of identifiers, file names and addresses.
-DICTIONARY = """access account action admin agent android apple article asset author back background base batch beta block blog board book
-border bottom branch browser build button cache camera card center chart check class client cloud code color column com comment common
-company config connect contact container content control copy core count country create custom data database date debug default delete
-demo design detail device dialog digital direct display document domain download draft driver edit element email enable end entry error
-event example export feature field file filter final first folder font footer form frame full gallery game global grid group guide
-handler header height help hidden history home host html icon image import index info input install item java key label language last
-layout left level library license light line link list local location login logo""".split()
+IN_LOGIN = r"://[^\s:/@]*:$"  # the password of an address such as scheme://user:password@host
 
+CANDIDATE = "|".join([
+    rf"(?<![A-Za-z0-9]){WEB_TOKEN}",
+    rf"(?<![A-Za-z0-9]){ISSUER}[A-Za-z0-9_-]{{12,}}+",
+    # A quoted value assigned to the name of a credential, whatever its length and characters.
+    rf"(?<=[\"'])(?<={CREDENTIAL_NAMES}[\w.-]{{0,24}}[\"']?\s{{0,4}}[:=]\s{{0,4}}[\"'])[^\"'\s]{{4,}}+(?=[\"'])",
+    r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]{3,}+(?=@)",
+    # Any long run of letters, digits and + / _ - with a digit.
+    r"(?<![A-Za-z0-9+/_-])(?!//)(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"])
 
-def finding_features() -> dict[str, Column]:
+
+def common_words(docs: DataFrame, text_col: str = "text", count: int = DICTIONARY_WORDS) -> list[str]:
+    """The corpus's most frequent words of 4 to 12 letters a to z; a value made of them isn't random."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(docs[text_col]), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
+    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count).collect()]
+
+
+def finding_features(dictionary: list[str]) -> dict[str, Column]:
     """What the forest sees of a finding, from the columns ``candidate``, ``before`` and ``after``."""
+    words = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or r"\b\B"
     return {
         "length": F.least(F.length("candidate"), F.lit(512)),
         "digit_share": F.regexp_count("candidate", F.lit("[0-9]")) / F.length("candidate"),
@@ -53,10 +65,12 @@ def finding_features() -> dict[str, Column]:
         "usual_pairs": F.regexp_count(F.lower("candidate"), F.lit(
             "(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|de|la|ch|ei|ie|qu)")) / F.length("candidate"),
         "repeated_pairs": F.regexp_count("candidate", F.lit(r"(?=(.)\1)")) / F.length("candidate"),
-        "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(sorted(DICTIONARY, key=len, reverse=True)), ""))
+        "dictionary_share": 1 - F.length(F.regexp_replace(F.lower("candidate"), words, ""))
         / F.length("candidate"),
         "separators": F.regexp_count("candidate", F.lit("[+/_-]")) / F.length("candidate"),
         "in_path": F.col("before").rlike(IN_PATH).cast("int"),
+        "in_login": F.col("before").rlike(IN_LOGIN).cast("int"),
+        "issued": F.col("candidate").rlike(ISSUED).cast("int"),
         "assigned": F.col("before").rlike(ASSIGNED).cast("int"),
         "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("int"),
         "credential_near": F.col("before").rlike(CREDENTIAL_NAMES).cast("int"),
@@ -79,41 +93,41 @@ def _findings(texts: DataFrame) -> DataFrame:
                        F.left(following, F.lit(AFTER)).alias("after"))
 
 
-def label_findings(findings: DataFrame) -> DataFrame:
+def label_findings(findings: DataFrame, dictionary: list[str]) -> DataFrame:
     """Findings whose surroundings leave no doubt, with ``is_secret``.
 
-    Secrets are keys of a known issuer and random-looking values assigned to the name of a
-    credential. False alarms are numbers, paths, values with a harmless name and plain words.
+    Secrets are keys of a known issuer, passwords in addresses, and random-looking values assigned to the name of a
+    credential, wherever they stand. False alarms are plain words, numbers, paths and values with a harmless name.
     """
-    features = finding_features()
-    named = F.col("before").rlike(CREDENTIAL_NAMES + r"[\w.-]*[\"']?\s*" + ASSIGNED)
-    plain = F.col("candidate").rlike("^[0-9+/_-]+$") | (features["dictionary_share"] > 0.5) | (features["distinct_characters"] < 6)
-    harmless = plain | F.col("before").rlike(IN_PATH) | F.col("before").rlike(HARMLESS_NAMES + r"\W*$")
-    secret = F.when(harmless, 0).when(F.col("candidate").rlike(ISSUED) | named, 1)
+    features = finding_features(dictionary)
+    named = F.col("before").rlike(CREDENTIAL_NAMES + r"[\w.-]*[\"']?\s*" + ASSIGNED) | F.col("before").rlike(IN_LOGIN)
+    plain = F.col("candidate").rlike("^[0-9+/_-]+$") | (features["dictionary_share"] > 0.5) | (features["distinct_characters"] < 4)
+    harmless = F.col("before").rlike(IN_PATH) | F.col("before").rlike(HARMLESS_NAMES + r"\W*$")
+    secret = F.when(features["issued"] == 1, 1).when(plain, 0).when(named, 1).when(harmless, 0)
     return findings.withColumn("is_secret", secret).where("is_secret is not null")
 
 
 class SecretFilter:
     """A fitted forest; without findings of both kinds, the rules that label findings."""
 
-    def __init__(self, forest=None):
-        self.forest = forest
+    def __init__(self, dictionary: list[str], forest=None):
+        self.dictionary, self.forest = dictionary, forest
 
     def score(self, findings: DataFrame) -> DataFrame:
         """Append ``score``, the forest's share of votes for a secret."""
         if self.forest is None:
             named = F.col("before").rlike(CREDENTIAL_NAMES) | F.col("candidate").rlike(ISSUED)
             return findings.withColumn("score", named.cast("double"))
-        return self.forest.transform(_assemble(findings)).withColumn("score", vector_to_array("probability")[1])
+        return self.forest.transform(_assemble(findings, self.dictionary)).withColumn("score", vector_to_array("probability")[1])
 
 
-def _assemble(findings: DataFrame) -> DataFrame:
-    features = {f"feature_{k}": F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in finding_features().items()}
+def _assemble(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+    features = {f"feature_{k}": F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in finding_features(dictionary).items()}
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(findings.withColumns(features))
 
 
-def fit_filter(labelled: DataFrame, finding_rows: int = FINDING_ROWS) -> SecretFilter:
-    """Train on findings with the columns ``candidate, before, after, is_secret`` (0 or 1).
+def fit_filter(labelled: DataFrame, dictionary: list[str], finding_rows: int = FINDING_ROWS) -> SecretFilter:
+    """Train on findings with the columns ``candidate, before, after, is_secret`` (0 or 1) and words of the corpus.
 
     Of each kind, at most ``finding_rows`` are used, chosen by a hash. Repeated findings count once.
     """
@@ -123,9 +137,9 @@ def fit_filter(labelled: DataFrame, finding_rows: int = FINDING_ROWS) -> SecretF
     known = (usable.where("is_secret = 1").orderBy(order).limit(finding_rows)
              .unionByName(usable.where("is_secret = 0").orderBy(order).limit(finding_rows))).checkpoint()
     if known.select("is_secret").distinct().count() < 2:
-        return SecretFilter()
+        return SecretFilter(dictionary)
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=30, maxDepth=6, seed=5)
-    return SecretFilter(forest.fit(_assemble(known).select("features", "is_secret")))
+    return SecretFilter(dictionary, forest.fit(_assemble(known, dictionary).select("features", "is_secret")))
 
 
 def scan(docs: DataFrame, secret_filter: SecretFilter, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
@@ -156,7 +170,8 @@ def scan(docs: DataFrame, secret_filter: SecretFilter, text_col: str = "text", t
 
 def filter_from_corpus(docs: DataFrame, text_col: str = "text") -> SecretFilter:
     """A filter that learned from the corpus's own findings (see ``label_findings``)."""
-    return fit_filter(label_findings(_findings(_with_candidates(docs, text_col))))
+    dictionary = common_words(docs, text_col)
+    return fit_filter(label_findings(_findings(_with_candidates(docs, text_col)), dictionary), dictionary)
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
