@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
-def slice_texts(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]:
+def slice_texts(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
     """Cut an array of texts into runs of about ``max_bytes`` (one text at least).
 
     Work arrays are several times as large as the text, so this bounds a task's memory
-    whatever the length of the texts.
+    whatever the length of the texts. What was freed goes back to the system after each run, because a
+    worker outlives its task and would hold it through later stages.
     """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
@@ -28,6 +29,7 @@ def slice_texts(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[pa.Array]
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
         yield texts.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

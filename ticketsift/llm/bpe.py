@@ -26,7 +26,6 @@ from ticketsift.sources.tables import read_table
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 MARKS = np.isin(np.arange(256), [b for b in range(33, 127) if not chr(b).isalnum()])
-SLICE_BYTES = 4 << 20  # of text encoded at once
 KNOWN_BYTES = 8 << 20  # of fragments and ids remembered between slices; others are encoded again
 
 
@@ -118,10 +117,8 @@ class FragmentCodec:
 
 
 def encoded_slices(texts: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and offsets of the texts (see ``FragmentCodec.encode``), some at a time. Work memory goes back after each."""
-    for part in slice_texts(texts, SLICE_BYTES):
-        yield codec(definition).encode(part)
-        pa.default_memory_pool().release_unused()
+    """Ids and offsets of the texts (see ``FragmentCodec.encode``), some at a time."""
+    return (codec(definition).encode(part) for part in slice_texts(texts))
 
 
 @functools.lru_cache(maxsize=2)
