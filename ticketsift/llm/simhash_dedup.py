@@ -39,8 +39,8 @@ def majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def add_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int = 3,
-                    name: str = "fingerprint") -> DataFrame:
-    """Append each text's 64-bit SimHash as a long column.
+                    name: str = "fingerprint", keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` (all by default) and each text's 64-bit SimHash as a long column.
 
     Words are lower-cased in A-Z; the shingles are runs of ``shingle_words`` words, repeats
     included. A text with fewer words has one shingle, all its words; a null or wordless
@@ -48,7 +48,7 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", shingle_words: int
     """
     words = F.filter(F.split(F.translate(F.coalesce(F.col(text_col), F.lit("")), UPPER, LOWER), SPACE_PATTERN),
                      lambda w: w != "")
-    row = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), words.alias("words"))
+    row = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"), words.alias("words"))
 
     def shingle(w, i):
         return F.xxhash64(F.concat_ws(" ", w, *[F.get("words", i + k) for k in range(1, shingle_words)]))
@@ -170,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     shared_dir(docs.sparkSession)
     plain = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    marked = add_fingerprint(plain, "text", shingle_words).select("id", "fingerprint").checkpoint()
+    marked = add_fingerprint(plain, "text", shingle_words, keep=["id"]).checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id")).checkpoint()
     groups = fingerprint_groups(distinct.select("fingerprint"), max_bits).join(distinct, "fingerprint")
     names = groups.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -188,16 +188,23 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     told apart by their texts, and of fully repeated rows one stays.
     """
     shared_dir(docs.sparkSession)
-    order = F.struct(F.col("row")[id_col].isNull().alias("unnamed"), F.col("row")[id_col].alias("id"),
-                     F.sha2(F.coalesce(F.col("row")[text_col], F.lit("")), 256).alias("digest"))
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text_col].alias("text"))
-    marked = add_fingerprint(whole, "text", shingle_words).select("fingerprint", "row", order.alias("rank"))
-    ranks = marked.select("fingerprint", "rank").groupBy("fingerprint").agg(F.min("rank").alias("rank")).checkpoint()
-    groups = fingerprint_groups(ranks.select("fingerprint"), max_bits).join(ranks, "fingerprint")
-    winners = groups.groupBy("component").agg(F.min(F.struct("rank", "fingerprint")).alias("best")).select("best.*")
-    key = F.concat_ws(":", F.col("fingerprint").cast("string"), F.col("rank.id").cast("string"), F.col("rank.digest"))
-    kept = marked.select(key.alias("key"), "row").join(winners.select(key.alias("key")), "key")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    digest = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
+    order = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), digest.alias("digest"))
+    plain = docs.select(order.alias("rank"), docs[text_col].alias("text"))
+    marked = add_fingerprint(plain, "text", shingle_words, keep=["rank"]).groupBy("fingerprint", "rank").count().checkpoint()
+    ranks = marked.groupBy("fingerprint").agg(F.min("rank").alias("rank"))
+    groups = fingerprint_groups(ranks.select("fingerprint").checkpoint(), max_bits).join(ranks, "fingerprint")
+    key = F.concat_ws(":", F.col("rank.id").cast("string"), F.col("rank.digest")).alias("key")
+    first = groups.groupBy("component").agg(F.min("rank").alias("rank")).select(key, F.lit(True).alias("first"))
+
+    # Most rows stay, so only the others are named, and the texts are moved only if those are many.
+    others = (marked.select(key, "count").join(first, "key", "left").where("first IS NULL OR count > 1")
+              .select("key", F.isnotnull("first").alias("repeated")).checkpoint())
+    rows = docs.select(F.concat_ws(":", docs[id_col].cast("string"), digest).alias("key"),
+                       F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    single = rows.join(others, "key", "left_anti")
+    repeated = rows.join(others.where("repeated"), "key", "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
