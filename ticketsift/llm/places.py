@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 from ticketsift.session import shared_dir
 
 
+def store_rows(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new table in the shared folder, and read back.
+
+    Unlike a checkpoint, a table tells the planner its size, so a small one is broadcast.
+    """
+    folder = f"{shared_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 # Steps of a plan that leave every row of a table at most once.
 ONE_TO_ONE = {"Project", "Filter", "Relation", "SubqueryAlias"}
 
@@ -34,9 +44,7 @@ def add_place(docs: DataFrame) -> DataFrame:
         place = docs.metadataColumn("_metadata")
         placed = docs.select(row.alias("row"), F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
     except AnalysisException:
-        folder = f"{shared_dir(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
-        docs.select(row.alias("row")).write.parquet(folder)
-        written = docs.sparkSession.read.parquet(folder)
+        written = store_rows(docs.select(row.alias("row")), "rows")
         place = written.metadataColumn("_metadata")
         placed = written.select("row", F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("at"))
     return placed

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketsift.llm.places import add_place
+from ticketsift.llm.places import add_place, store_rows
 from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
 
@@ -78,16 +78,20 @@ def finding_features(dictionary: list[str]) -> dict[str, Column]:
     }
 
 
-def _with_candidates(docs: DataFrame, text_col: str) -> DataFrame:
-    """``row``, its place, its ``candidates``, and the ``parts`` of the text between them."""
+def _find_candidates(placed: DataFrame, text_col: str) -> DataFrame:
+    """For each text with candidates its place, the ``candidates`` and the ``parts`` of the text between them.
+
+    The pattern costs far more than anything else here, so its matches are stored and every later step reads those.
+    """
     text = F.coalesce(F.col("row")[text_col], F.lit(""))
-    return (add_place(docs).withColumn("candidates", F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-            .withColumn("parts", F.when(F.size("candidates") > 0, F.split(text, CANDIDATE, -1))))
+    found = placed.select("file", "at", text.alias("text"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("candidates"))
+    parts = F.when(F.size("candidates") > 0, F.split("text", CANDIDATE, -1))
+    return store_rows(found.select("file", "at", "candidates", parts.alias("parts")).where("parts IS NOT NULL"), "candidates")
 
 
-def _findings(texts: DataFrame) -> DataFrame:
+def _findings(found: DataFrame) -> DataFrame:
     """One row for each candidate, with its number in the text and the characters around it."""
-    each = texts.where(F.size("candidates") > 0).select("file", "at", "parts", F.posexplode("candidates").alias("number", "candidate"))
+    each = found.select("file", "at", "parts", F.posexplode("candidates").alias("number", "candidate"))
     part, following = F.get("parts", F.col("number")), F.get("parts", F.col("number") + 1)
     return each.select("file", "at", "number", "candidate", F.length(part).alias("gap"), F.right(part, F.lit(BEFORE)).alias("before"),
                        F.left(following, F.lit(AFTER)).alias("after"))
@@ -142,47 +146,54 @@ def fit_filter(labelled: DataFrame, dictionary: list[str], finding_rows: int = F
     return SecretFilter(dictionary, forest.fit(_assemble(known, dictionary).select("features", "is_secret")))
 
 
-def scan(docs: DataFrame, secret_filter: SecretFilter, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def _learn(found: DataFrame, docs: DataFrame, text_col: str) -> SecretFilter:
+    dictionary = common_words(docs, text_col)
+    return fit_filter(label_findings(_findings(found), dictionary), dictionary)
+
+
+def filter_from_corpus(docs: DataFrame, text_col: str = "text") -> SecretFilter:
+    """A filter that learned from the corpus's own findings (see ``label_findings``)."""
+    return _learn(_find_candidates(add_place(docs), text_col), docs, text_col)
+
+
+def scan(docs: DataFrame, secret_filter: SecretFilter | None = None, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """``row`` (all columns as a struct), ``n_candidates``, ``secrets`` and ``masked_text`` for each row.
 
-    ``secrets`` lists ``start`` (from 0) and ``length`` in characters and the ``score``, in
-    order; in ``masked_text`` they are replaced by a mask. A null text has no findings and stays
-    null. Only texts with candidates are shuffled. Repeated rows are scanned like any other.
+    Without a filter, one learns from the findings of ``docs``. ``secrets`` lists ``start`` (from 0) and ``length``
+    in characters and the ``score``, in order; in ``masked_text`` they are replaced by a mask. A null text has no
+    findings and stays null. Repeated rows are scanned like any other.
     """
-    texts = _with_candidates(docs, text_col)
+    placed = add_place(docs)
+    found = _find_candidates(placed, text_col)
+    secret_filter = secret_filter or _learn(found, docs, text_col)
     so_far = Window.partitionBy("file", "at").orderBy("number")
-    scored = secret_filter.score(_findings(texts)).select(
+    scored = secret_filter.score(_findings(found)).select(
         "file", "at", "number", "score", F.length("candidate").alias("length"),
         (F.sum(F.col("gap") + F.length("candidate")).over(so_far) - F.length("candidate")).alias("start"))
     verdicts = scored.groupBy("file", "at").agg(F.sort_array(F.collect_list(F.struct("number", "start", "length", "score"))).alias("verdicts"))
-    found = texts.where(F.size("candidates") > 0).join(verdicts, ["file", "at"])
     secret = F.filter("verdicts", lambda v: v["score"] >= threshold)
     pieces = F.transform("parts", lambda part, i: F.concat(part, F.when(
         F.get(F.col("verdicts"), i)["score"] >= threshold, F.lit(MASK)).otherwise(F.coalesce(F.get(F.col("candidates"), i), F.lit("")))))
-    spans = "array<struct<start: bigint, length: int, score: double>>"
-    masked = found.select("row", F.size("candidates").alias("n_candidates"), F.transform(secret, lambda v: F.struct(
-        v["start"].alias("start"), v["length"].alias("length"), v["score"].alias("score"))).cast(spans).alias("secrets"),
-        F.array_join(pieces, "").alias("masked_text"))
-    clean = texts.where(F.size("candidates") == 0).select("row", F.lit(0).alias("n_candidates"), F.array().cast(spans).alias("secrets"),
-                                                          F.col("row")[text_col].alias("masked_text"))
-    return clean.unionByName(masked)
-
-
-def filter_from_corpus(docs: DataFrame, text_col: str = "text") -> SecretFilter:
-    """A filter that learned from the corpus's own findings (see ``label_findings``)."""
-    dictionary = common_words(docs, text_col)
-    return fit_filter(label_findings(_findings(_with_candidates(docs, text_col)), dictionary), dictionary)
+    spans = F.transform(secret, lambda v: F.struct(v["start"].alias("start"), v["length"].alias("length"), v["score"].alias("score")))
+    # Texts without secrets stay as they are, so only changed ones are stored.
+    masks = store_rows(found.join(verdicts, ["file", "at"]).select(
+        "file", "at", F.size("candidates").alias("n_candidates"), spans.alias("secrets"),
+        F.when(F.size(secret) > 0, F.array_join(pieces, "")).alias("masked_text")), "masks")
+    none = F.array().cast("array<struct<start: bigint, length: int, score: double>>")
+    return placed.join(masks, ["file", "at"], "left").select(
+        "row", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"), F.coalesce("secrets", none).alias("secrets"),
+        F.coalesce("masked_text", F.col("row")[text_col]).alias("masked_text"))
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with all secrets in the text masked; all rows and other columns stay as they are."""
-    scanned = scan(docs, filter_from_corpus(docs, text_col), text_col)
+    scanned = scan(docs, text_col=text_col)
     return scanned.select(*[(F.col("masked_text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """For every document: how many candidates it has, which are secrets, and the digest of the masked text."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return scan(docs, filter_from_corpus(docs)).select(
+    return scan(docs).select(
         "row.doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets",
         F.sha2(F.coalesce("masked_text", F.lit("")), 256).alias("masked_sha256"))

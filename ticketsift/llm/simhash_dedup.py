@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ticketsift.llm.arrow_text import SPACE_PATTERN
 from ticketsift.llm.components import connected_components
+from ticketsift.llm.places import store_rows
 from ticketsift.session import shared_dir
 from ticketsift.sources.tables import read_table
 
@@ -198,8 +199,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     first = groups.groupBy("component").agg(F.min("rank").alias("rank")).select(key, F.lit(True).alias("first"))
 
     # Most rows stay, so only the others are named, and the texts are moved only if those are many.
-    others = (marked.select(key, "count").join(first, "key", "left").where("first IS NULL OR count > 1")
-              .select("key", F.isnotnull("first").alias("repeated")).checkpoint())
+    others = store_rows(marked.select(key, "count").join(first, "key", "left").where("first IS NULL OR count > 1")
+                        .select("key", F.isnotnull("first").alias("repeated")), "copies")
     rows = docs.select(F.concat_ws(":", docs[id_col].cast("string"), digest).alias("key"),
                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     single = rows.join(others, "key", "left_anti")
