@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketsift.session import work_path
-from ticketsift.sources import exports
+from ticketsift.sources import csv_files, exports
 from ticketsift.sources.tables import read_table
 
 
@@ -55,3 +56,22 @@ def merge_ticket_exports(spark: SparkSession, root: str) -> DataFrame:
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """What the last merge set aside: (export_id, file_name, row_number, reasons)."""
     return spark.read.parquet(_table_folder(spark, root, "rejected_records"))
+
+
+def load_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Save the exports as CSV files, load those files as one typed table and tell each column's type.
+
+    The files go to a new folder below ``csv_files`` in the shared folder, and the combined records to
+    the table ``loaded_records``, which is replaced when the job runs again.
+    """
+    folder = os.path.join(_table_folder(spark, root, "csv_files"), uuid.uuid4().hex)
+    csv_files.write_files(read_table(spark, root, "ticket_exports"), folder)
+    files = csv_files.read_files(spark, folder)
+    types = csv_files.column_types(files).persist()
+    csv_files.typed_records(files, types).write.mode("overwrite").parquet(_table_folder(spark, root, "loaded_records"))
+    return types
+
+
+def loaded_records(spark: SparkSession, root: str) -> DataFrame:
+    """The records that ``load_csv_files`` last combined."""
+    return spark.read.parquet(_table_folder(spark, root, "loaded_records"))

@@ -55,22 +55,27 @@ def is_missing(value: Column) -> Column:
     return (value == "") | value.isin(list(NULL_TOKENS))
 
 
-def parsed_records(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """(export_id, file_name, *keep, crlf, header, row_number, fields) per data record."""
+def headed_files(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(export_id, file_name, *keep, crlf, header, data) per file; ``data`` holds its data records as text."""
     files = exports.select(
         "export_id", "file_name", *keep, F.col("csv_text").rlike(r"^[^\n]*\r\n").alias("crlf"),
         records_expr(F.col("csv_text")).alias("records"))
-    with_header = files.select(
+    return files.select(
         "export_id", "file_name", *keep, "crlf",
         F.transform(fields_expr(F.try_element_at("records", F.lit(1))), unquote_expr).alias("header"),
         F.slice("records", 2, F.greatest(F.size("records") - 1, F.lit(0))).alias("data"))
-    rec = with_header.select("export_id", "file_name", *keep, "crlf", "header", F.posexplode("data").alias("pos", "record"))
+
+
+def parsed_records(exports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(export_id, file_name, *keep, crlf, header, row_number, fields) per data record."""
+    rec = headed_files(exports, keep).select("export_id", "file_name", *keep, "crlf", "header", F.posexplode("data").alias("pos", "record"))
     return rec.select(
         "export_id", "file_name", *keep, "crlf", "header", (F.col("pos") + 1).cast("int").alias("row_number"),
         F.transform(fields_expr(F.col("record")), unquote_expr).alias("fields"))
 
 
-def _column_value(name: str) -> Column:
+def column_value(name: str | Column) -> Column:
+    """A record's value in the first column headed ``name``; null if the file, the record or the value lacks it."""
     pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
     raw = F.when((pos > 0) & (pos <= F.size("fields")), F.try_element_at(F.col("fields"), F.greatest(pos, F.lit(1))))
     return F.when(is_missing(raw), F.lit(None).cast("string")).otherwise(raw)
@@ -79,14 +84,14 @@ def _column_value(name: str) -> Column:
 def parse_exports(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """Typed ticket rows of every export: (export_id, row_number, ticket_id bigint, other columns)."""
     rec = parsed_records(exports)
-    cols = [(_column_value(c).try_cast("bigint") if c == "ticket_id" else _column_value(c)).alias(c)
+    cols = [(column_value(c).try_cast("bigint") if c == "ticket_id" else column_value(c)).alias(c)
             for c in columns]
     return rec.select("export_id", "row_number", *cols)
 
 
 def checked_records(exports: DataFrame, columns: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
     """Every record with its place (export_id, file_name, exported_at, row_number), its values and all ``reasons`` to reject it."""
-    value = {c: _column_value(c) for c in columns}
+    value = {c: column_value(c) for c in columns}
     number = value["ticket_id"]
     faults = {
         "fewer fields than the header": F.size("fields") < F.size("header"),
