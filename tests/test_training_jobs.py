@@ -52,7 +52,7 @@ def test_registered_fit_reaches_its_optimum(spark, tables):
     vectors, labels = training.labelled_features(spark, tables)
     weights = {r.label: r.weight for r in training.features.balanced_class_weights(vectors.vectors, "label").collect()}
     rows = models.design_rows(vectors.vectors, "label", labels, weights, partitions=40)
-    _, slope, free = models._distributed_loss_grad(rows, models.LOGISTIC, 1.0, fitted.coef, fitted.intercept)
+    _, slope, free = models._distributed_loss_grad(models.pack_rows(rows), models.LOGISTIC, 1.0, fitted.coef, fitted.intercept)
     assert np.abs(slope + fitted.coef).max() < 1e-3
     assert np.abs(free).max() < 1e-3
 

@@ -59,6 +59,10 @@ def fit_vocabulary(bags: DataFrame, max_features: int) -> DataFrame:
     """
     stats = (bags.select(F.inline("bag"))
              .groupBy("term").agg(F.sum("tf").cast("long").alias("cf"), F.count(F.lit(1)).cast("long").alias("df")))
+    return _commonest(stats, max_features)
+
+
+def _commonest(stats: DataFrame, max_features: int) -> DataFrame:
     top = stats.orderBy(F.desc("cf"), F.asc("term")).limit(max_features)
     return top.select("term", (F.row_number().over(Window.orderBy("term")) - 1).cast("int").alias("idx"), "cf", "df")
 
@@ -75,6 +79,28 @@ def fit_text_vocabulary(bags: DataFrame, max_features: int) -> DataFrame:
     return fit_idf(fit_vocabulary(bags, max_features).crossJoin(n_docs), F.col("n")).drop("n")
 
 
+def fit_fold_vocabularies(bags: DataFrame, fold: str, folds: int, max_features: int) -> list[DataFrame]:
+    """For each fold, the vocabulary with idf fitted on the documents of all other folds.
+
+    Terms are counted once: one grouped pass holds every fold's counts without its own documents.
+    """
+    def elsewhere(value: Column | str, k: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(fold) != k, value)), F.lit(0)).cast("long")
+
+    each = range(folds)
+    stats = bags.select(fold, F.inline("bag")).groupBy("term").agg(
+        *[elsewhere(F.col("tf"), k).alias(f"cf_{k}") for k in each], *[elsewhere(F.lit(1), k).alias(f"df_{k}") for k in each]).persist()
+    n_docs = bags.agg(*[elsewhere(F.lit(1), k) for k in each]).first()
+    found = []
+    for k in each:
+        own = stats.where(F.col(f"cf_{k}") > 0).select("term", F.col(f"cf_{k}").alias("cf"), F.col(f"df_{k}").alias("df"))
+        vocab = fit_idf(_commonest(own, max_features), n_docs[k]).persist()
+        vocab.count()
+        found.append(vocab)
+    stats.unpersist()
+    return found
+
+
 def tfidf_vectors(bags: DataFrame, key: str, vocab: DataFrame, vocab_rows: int,
                   extra: Sequence[str] = ()) -> DataFrame:
     """Sparse unit-length sublinear TF-IDF row per document: (key, *extra, indices, values).

@@ -7,8 +7,8 @@ intercepts over labels sorted by code point - one scorer, and one table form
 Training data are sparse rows ``(y, w, indices, values)``. Iterative fits (logistic
 regression, squared-hinge SVM) evaluate the loss and gradient of *all* classes in one
 distributed pass: each task multiplies its rows by the broadcast coefficients with NumPy
-(Arrow batches, no per-row Python) and emits one partial gradient; the partial
-gradients are summed by a JVM vector aggregate, and only the K x (D + 1) update runs on
+(packed sparse blocks, no per-row Python) and emits one partial gradient; the partial
+gradients are summed in a tree, and only the K x (D + 1) update runs on
 the driver (L-BFGS). Naive Bayes is closed form: one grouped sum.
 
 Scoring is a per-partition sparse-dense product against the broadcast model, so it needs
@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,6 +93,11 @@ def design_rows(vectors: DataFrame, label: str, labels: list[str], weights: dict
                                     for i, lab in enumerate(labels)], "_lab string, y int, w double")
     rows = (vectors.join(F.broadcast(lab_df), vectors[label] == lab_df["_lab"])
             .select("y", "w", F.col("indices").cast("array<int>"), F.col("values").cast("array<double>")))
+    return persist_rows(rows, partitions)
+
+
+def persist_rows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows dealt to tasks of the right size for an iterative fit, and persisted."""
     if not partitions:
         partitions = max(1, math.ceil(rows.count() / ROWS_PER_TASK))
     current = rows.rdd.getNumPartitions()
@@ -125,23 +131,39 @@ def _margins(rows, idx, vals, n, coef, intercept, coef_t=None):
     return m + intercept
 
 
+def pack_rows(rows: DataFrame) -> RDD:
+    """The rows as persisted sparse blocks: (nonzeros per row, indices, values, y, w), each a NumPy array.
+
+    A fit reads its rows once a step. Packed, they reach the workers as a few large buffers, with no
+    planning and no conversion of single values.
+    """
+    names = ("lengths", "indices", "values", "y", "w")
+    kinds = (np.int32, np.int32, np.float64, np.int32, np.float64)
+
+    def pack(batches):
+        for batch in batches:
+            ind, val = batch.column("indices"), batch.column("values")
+            parts = (ind.value_lengths(), ind.flatten(), val.flatten(), batch.column("y"), batch.column("w"))
+            yield pa.RecordBatch.from_arrays([pa.array([p.to_numpy(zero_copy_only=False).astype(t, copy=False).tobytes()], pa.binary())
+                                              for p, t in zip(parts, kinds)], names=list(names))
+
+    packed = rows.mapInArrow(pack, ", ".join(f"{n} binary" for n in names)).rdd
+    return packed.map(lambda r: tuple(np.frombuffer(part, dtype=t) for part, t in zip(r, kinds))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _partial_gradient_fn(kind: str, c_reg: float, bc):
     """Per-partition data loss and gradient for all classes, as one array [loss, dW..., db...]."""
 
-    def run(batches):
+    def run(blocks):
         coef, intercept = bc.value
         k, d = coef.shape
         coef_t = np.ascontiguousarray(coef.T)
-        g_w = np.zeros(d * k)
+        g_w = np.zeros((k, d))
         g_b = np.zeros(k)
         loss = 0.0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            rows, idx, vals = _csr(batch)
-            y = batch.column("y").to_numpy(zero_copy_only=False)
-            w = batch.column("w").to_numpy(zero_copy_only=False)
+        for lengths, idx, vals, y, w in blocks:
+            n = len(y)
+            rows = np.repeat(np.arange(n), lengths)
             m = _margins(rows, idx, vals, n, coef, intercept, coef_t)
             if kind == LOGISTIC and k == 1:
                 s = np.where(y == 1, 1.0, -1.0)
@@ -162,26 +184,22 @@ def _partial_gradient_fn(kind: str, c_reg: float, bc):
                 loss += c_reg * float(np.sum(w[:, None] * hinge * hinge))
                 r = -2.0 * c_reg * w[:, None] * s * hinge
             g_b += r.sum(axis=0)
-            if len(idx):
-                # Feature-major cell index idx * K + class: one bincount for all classes.
-                cells = (idx[:, None].astype(np.int64) * k + np.arange(k)).ravel()
-                g_w += np.bincount(cells, weights=(r[rows] * vals[:, None]).ravel(), minlength=d * k)
-        out = np.concatenate([[loss], g_w.reshape(d, k).T.ravel(), g_b])
-        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()], type=pa.binary())], names=["g"])
+            for j in range(k):
+                g_w[j] += np.bincount(idx, weights=np.repeat(r[:, j], lengths) * vals, minlength=d)
+        yield np.concatenate([[loss], g_w.ravel(), g_b])
 
     return run
 
 
-def _distributed_loss_grad(rows: DataFrame, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray):
-    """Loss and gradient summed over all rows.
+def _distributed_loss_grad(blocks: RDD, kind: str, c_reg: float, coef: np.ndarray, intercept: np.ndarray):
+    """Loss and gradient summed over all packed rows.
 
     Every partition emits one dense K x (D + 1) partial gradient; Spark adds them up in a
     tree, so neither a task nor the driver receives more than about sqrt(P) of them.
     """
-    bc = rows.sparkSession.sparkContext.broadcast((coef, intercept))
+    bc = blocks.context.broadcast((coef, intercept))
     try:
-        parts = rows.mapInArrow(_partial_gradient_fn(kind, c_reg, bc), "g binary").rdd
-        vec = parts.map(lambda r: np.frombuffer(r[0], dtype=np.float64)).treeReduce(np.add)
+        vec = blocks.mapPartitions(_partial_gradient_fn(kind, c_reg, bc)).treeReduce(np.add)
     finally:
         bc.unpersist()
     k, d = coef.shape
@@ -265,13 +283,14 @@ def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features:
     d = num_features
     penalise_intercept = kind == LINEAR_SVM
     per_feature = _feature_scale(rows, d, k_all, c_reg)
+    blocks = pack_rows(rows)
     scale = np.concatenate([np.tile(per_feature[:-1], k), np.full(k, per_feature[-1])])
 
     def fun(scaled):
         theta = scaled / scale
         coef = theta[:k * d].reshape(k, d)
         intercept = theta[k * d:]
-        loss, g_w, g_b = _distributed_loss_grad(rows, kind, c_reg, coef, intercept)
+        loss, g_w, g_b = _distributed_loss_grad(blocks, kind, c_reg, coef, intercept)
         f = loss + 0.5 * float(np.sum(coef * coef))
         g_w = g_w + coef
         if penalise_intercept:
@@ -281,6 +300,7 @@ def _fit_iterative(rows: DataFrame, kind: str, labels: list[str], num_features:
 
     # Steps are taken in units of each variable's curvature, which evens out rare and common terms.
     scaled, iters, ok = lbfgs(fun, np.zeros(k * d + k), max_iter=max_iter, gtol=gtol, ftol=ftol, scale=scale)
+    blocks.unpersist()
     theta = scaled / scale
     if not ok:
         warnings.warn(f"the {kind} fit stopped after {iters} steps before it reached its optimum", stacklevel=3)
@@ -354,7 +374,8 @@ def _margin_fn(bc, key: str, keep: list[str]):
             rows, idx, vals = _csr(batch)
             m = _margins(rows, idx, vals, n, coef, intercept)
             cols = [batch.column(key)] + [batch.column(c) for c in keep]
-            cols.append(pa.array(m.tolist(), type=pa.list_(pa.float64())))
+            ends = np.arange(n + 1, dtype=np.int32) * m.shape[1]
+            cols.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(m.ravel())))
             yield pa.RecordBatch.from_arrays(cols, names=[key, *keep, "margins"])
 
     return run

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +86,28 @@ def stratified_split(df: DataFrame, key: str, label: str, test_fraction: float =
     return ranked.select(*cols).unionByName(rest.select(*cols))
 
 
+def deal_folds(df: DataFrame, key: str, label: str, folds: int = 5, fold: str = "fold", range_rows: int = 1 << 20) -> DataFrame:
+    """Add each row's ``fold``: its number within its label by ascending ``key``, from 0, modulo ``folds``.
+
+    A label may hold a third of all rows, so no window covers a whole label. Rows are numbered within
+    ranges of about ``range_rows`` keys, and a small table tells how many rows of a label lie in earlier
+    ranges. Where the ranges end has no influence on the numbers.
+    """
+    ranges = -(-df.count() // range_rows)
+    ends = df.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
+    placed = df.withColumn("_range", F.lit(0.0))
+    if ends:
+        splits = [-math.inf, *sorted(set(ends)), math.inf]
+        placed = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(
+            df.withColumn("_key", F.col(key).cast("double"))).drop("_key")
+    earlier = Window.partitionBy(label).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(label, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        label, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy(label, "_range").orderBy(key)) - 1
+    return placed.withColumn("_number", number).join(before, [label, "_range"]).select(
+        *df.columns, F.pmod(F.col("_before") + F.col("_number"), F.lit(folds)).cast("int").alias(fold))
+
+
 def split_summary(split: DataFrame, label: str, side: str = "side") -> DataFrame:
     """Per side: size and share of all rows (label null); per side and label: count and share of the side."""
     per_label = split.groupBy(side, label).agg(F.count(F.lit(1)).cast("long").alias("n"))
