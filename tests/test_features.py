@@ -73,3 +73,30 @@ def test_tfidf_matches_brute_force(spark):
             want[(i, sorted(top).index(t))] = v / norm
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_become_vectors_without_regrouping(spark):
+    df = spark.createDataFrame([(i, text, "low" if i % 2 else None) for i, text in DOCS], "id long, text string, priority string")
+    bags = features.term_bags(df, "id", "text", ["priority"])
+    vocab = features.fit_text_vocabulary(bags, 6)
+    vectors = features.tfidf_vectors(bags, "id", vocab, 6, ["priority"])
+    full = features.assemble_vectors(vectors, "id", features.fit_categories(df, ["priority"]).localCheckpoint(), ["priority"], 1, 6)
+    for table in (bags, vectors, full):
+        assert "Aggregate" not in plan_of(table) and plan_of(table).count("Exchange hashpartitioning") == 1
+    rows = {r.id: r for r in full.collect()}
+    assert len(rows) == len(DOCS) and all((6 in r.indices) == (i % 2 == 1) for i, r in rows.items())
+
+
+def test_totals_by_group_match_brute_force(spark):
+    df = spark.createDataFrame([(i, text, "even" if i % 2 == 0 else None) for i, text in DOCS], "id long, text string, part string")
+    got = {(r.part, r.term): (r.cf, r.df) for r in features.term_totals(features.term_bags(df, "id", "text", ["part"]), ["part"]).collect()}
+    want = {}
+    for i, text in DOCS:
+        for term, n in Counter(terms(text)).items():
+            cf, held = want.get(("even" if i % 2 == 0 else None, term), (0, 0))
+            want["even" if i % 2 == 0 else None, term] = (cf + n, held + 1)
+    assert got == want
