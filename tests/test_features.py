@@ -3,6 +3,7 @@ import re
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticketsift.functions.text import normalize_expr, terms_expr, tokens_expr, ustrip
@@ -100,3 +101,18 @@ def test_totals_by_group_match_brute_force(spark):
             cf, held = want.get(("even" if i % 2 == 0 else None, term), (0, 0))
             want["even" if i % 2 == 0 else None, term] = (cf + n, held + 1)
     assert got == want
+
+
+def test_texts_are_read_once_for_vocabulary_and_idf(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(text):
+        read.add(1)
+        return text
+
+    texts = ["jam in printer", "printer", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", seen("text").alias("text"))
+    found = {r.term: r for r in features.fit_text_vocabulary(features.term_bags(df, "id", "text"), 2).collect()}
+    assert set(found) == {"printer", "in"} and found["printer"].idf == pytest.approx(math.log(5 / 3) + 1)
+    assert read.value == len(texts)
