@@ -71,6 +71,20 @@ def test_squared_hinge_svm_gradient_vanishes(design):
         assert np.abs(g_w).max() < 1e-5 and abs(g_b) < 1e-5
 
 
+@pytest.mark.parametrize("kind", [models.LOGISTIC, models.LINEAR_SVM])
+def test_fit_needs_few_passes(spark, kind, monkeypatch):
+    """Many rows against a penalty of one: common and rare columns, and labels that overlap."""
+    rng = np.random.default_rng(7)
+    columns = [np.unique((200 * rng.random(12) ** 3).astype(int)) for _ in range(3000)]
+    data = [(int(c.sum() + rng.integers(40)) % 90 // 30, 20.0, c.tolist(), [1 / math.sqrt(len(c))] * len(c)) for c in columns]
+    rows = models.persist_rows(spark.createDataFrame(data, "y int, w double, indices array<int>, values array<double>"))
+    passes, total = [], models.RDD.treeReduce
+    monkeypatch.setattr(models.RDD, "treeReduce", lambda *a, **b: passes.append(1) or total(*a, **b))
+    fit = models.fit_logistic if kind == models.LOGISTIC else models.fit_linear_svm
+    found = fit(rows, ["a", "b", "c"], 200, gtol=3e-4, ftol=0.0)
+    assert found.converged and len(passes) < 150
+
+
 def test_naive_bayes_closed_form(design):
     vectors, _, v, labels, x, y = design
     rows = models.design_rows(vectors, "label", labels)
