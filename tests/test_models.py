@@ -85,6 +85,22 @@ def test_fit_needs_few_passes(spark, kind, monkeypatch):
     assert found.converged and len(passes) < 150
 
 
+@pytest.mark.parametrize("kind, most", [(models.LOGISTIC, 140), (models.LINEAR_SVM, 180)])
+def test_fit_needs_few_passes_for_terms_that_go_together(spark, kind, most, monkeypatch):
+    """Made-up rows of phrases, each six columns wide, and of rare columns."""
+    rng, data = np.random.default_rng(3), []
+    for _ in range(3000):
+        phrases = np.unique((60 * rng.random(5) ** 2).astype(int))
+        columns = np.unique(np.concatenate([(phrases[:, None] * 6 + np.arange(6)).ravel(), 360 + rng.integers(0, 400, 3)]))
+        data.append((int(phrases.sum() + rng.integers(30)) % 90 // 30, 200.0, columns.tolist(), [1 / math.sqrt(len(columns))] * len(columns)))
+    rows = models.persist_rows(spark.createDataFrame(data, "y int, w double, indices array<int>, values array<double>"))
+    passes, total = [], models.RDD.treeReduce
+    monkeypatch.setattr(models.RDD, "treeReduce", lambda *a, **b: passes.append(1) or total(*a, **b))
+    fit = models.fit_logistic if kind == models.LOGISTIC else models.fit_linear_svm
+    found = fit(rows, ["a", "b", "c"], 760, gtol=3e-4, ftol=0.0)
+    assert found.converged and len(passes) < most
+
+
 def test_naive_bayes_closed_form(design):
     vectors, _, v, labels, x, y = design
     rows = models.design_rows(vectors, "label", labels)
