@@ -116,3 +116,14 @@ def test_texts_are_read_once_for_vocabulary_and_idf(spark):
     found = {r.term: r for r in features.fit_text_vocabulary(features.term_bags(df, "id", "text"), 2).collect()}
     assert set(found) == {"printer", "in"} and found["printer"].idf == pytest.approx(math.log(5 / 3) + 1)
     assert read.value == len(texts)
+
+
+def test_terms_stay_in_the_task_that_counts_them(spark):
+    bags = features.term_bags(spark.createDataFrame(DOCS, "id long, text string"), "id", "text")
+    vocab = features.fit_text_vocabulary(bags, 6)
+    counted = features.ngram_counts(bags, "id")
+    for table in (counted, features.term_totals(bags), features.tfidf_vectors(bags, "id", vocab, 6)):
+        assert plan_of(table).count("MapInArrow") == 1
+    want = {(i, term): n for i, text in DOCS for term, n in Counter(terms(text)).items()}
+    assert {(r.id, r.term): r.tf for r in counted.collect()} == want
+    assert bags.schema["bag"].dataType.simpleString() == "string"
