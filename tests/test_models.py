@@ -101,6 +101,16 @@ def test_fit_needs_few_passes_for_terms_that_go_together(spark, kind, most, monk
     assert found.converged and len(passes) < most
 
 
+def test_driver_inverts_small_matrices_however_many_rows(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    data = [(int(rng.integers(2)), 1.0, np.unique(rng.integers(0, 50, 4)).tolist()) for _ in range(12_000)]
+    rows = spark.createDataFrame([(y, w, c, [0.5] * len(c)) for y, w, c in data], "y int, w double, indices array<int>, values array<double>")
+    sizes, invert = [], np.linalg.inv
+    monkeypatch.setattr(np.linalg, "inv", lambda a: sizes.append(len(a)) or invert(a))
+    assert models.fit_logistic(models.persist_rows(rows), ["a", "b"], 50, gtol=3e-4, ftol=0.0).converged
+    assert 0 < max(sizes) < 1300
+
+
 def test_naive_bayes_closed_form(design):
     vectors, _, v, labels, x, y = design
     rows = models.design_rows(vectors, "label", labels)
